@@ -54,3 +54,11 @@ def restart_quarantine(spark: SparkSession, store_root: str) -> DataFrame | None
 
 def catalogue_changes(spark: SparkSession, root: str) -> DataFrame:
     return merge.catalogue_changes(prepared(spark, root), tables.export_files(spark, root))
+
+
+def export_search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each catalogue record as the JSON document a search index receives."""
+    from voucher.plans.common import catalogue
+    from voucher.sources.documents import search_documents
+
+    return search_documents(catalogue(spark, root))
