@@ -1,5 +1,6 @@
 """The load jobs against a row-by-row Python statement of the same rules."""
 
+import json
 import os
 
 import pytest
@@ -118,3 +119,32 @@ def test_filter_nested_same_element(spark, tables):
                 want.add(sid)
                 break
     assert got == want
+
+
+def test_specimen_elements(spark, tables):
+    folder, lines, _ = tables
+    got = {(r.export_file, r.line_no, r.source_list, r.part_pos, r.pos): r for r in cleaning.specimen_elements(spark, folder).collect()}
+    want = {}
+    for row in _distinct(lines):
+        if bf.reject_reason(row) is not None:
+            continue
+        key = (row["export_file"], row["line_no"])
+        ad, pd = bf.json_value(bf.normalize(row.get("attributedetail"))), bf.json_value(bf.normalize(row.get("partdetail")))
+        for pos, e in enumerate(bf._as_list(ad)):
+            want[key + ("attribute", -1, pos)] = (e, bf.normalize(row.get("attributedetail")))
+        for part_pos, p in enumerate(bf._as_list(pd)):
+            want[key + ("part", part_pos, part_pos)] = ({"part_id": p.get("partID"), **p}, bf.normalize(row.get("partdetail")))
+            for pos, e in enumerate(bf._as_list(p.get("part_attributes"))):
+                want[key + ("part_attribute", part_pos, pos)] = (e, bf.normalize(row.get("partdetail")))
+    assert set(got) == set(want)
+    for k, (element, cell) in want.items():
+        g = got[k]
+        fields = ("attribute_type", "attribute_value", "attribute_remark", "attribute_date") if k[2] != "part" else (
+            "part_id", "part_name", "condition", "disposition", "part_remark", "part_barcode")
+        for f in fields:
+            value, text = element.get(f), getattr(g, f)
+            if value is None or isinstance(value, str):
+                assert text == value, (k, f)
+            else:
+                # non-string values keep the text written in the cell
+                assert text in cell and json.loads(text) == value, (k, f, text)

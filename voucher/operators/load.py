@@ -16,10 +16,12 @@ two columns and broadcast only under a proven row bound.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucher.functions.json_cells import KIND_ARRAY, KIND_OBJECT, as_list, with_json_cells
+from voucher.functions import raw_json
 from voucher.functions.text import normalize_cell
 from voucher.operators.cleaning import COORD_OK, with_all_cells, with_began_ts, with_coordinates
 from voucher.operators.nested import (
@@ -189,12 +191,52 @@ def upsert_versions(prepared: DataFrame, files: DataFrame) -> DataFrame:
     return won.select("specimen_id", "w.export_file", "w.line_no", "n_versions")
 
 
+# Field types in a list cell's variant schema that Spark's JSON reader would
+# re-serialize: numbers, booleans, mixed types and nested objects or lists
+# (a part's own part_attributes list excepted).
+_REWRITTEN_TYPES = r"(BIGINT|DECIMAL|DOUBLE|FLOAT|BOOLEAN|VARIANT|INT|SMALLINT|TINYINT)|: (OBJECT|ARRAY)<"
+
+
+def _needs_raw_text(v: F.Column) -> F.Column:
+    schema = F.regexp_replace(F.schema_of_variant(v), r"part_attributes: (ARRAY<OBJECT<|OBJECT<)", "")
+    return F.coalesce(schema.rlike(_REWRITTEN_TYPES), F.lit(False))
+
+
+ELEMENT_COLUMNS = (
+    "export_file", "line_no", "source_list", "part_pos", "pos", "collection_object_id", "attribute_type",
+    "attribute_value", "attribute_remark", "attribute_date", "part_id", "part_name", "condition", "disposition",
+    "part_remark", "part_barcode",
+)
+_ELEMENT_SCHEMA = ", ".join(
+    f"{c} {'bigint' if c == 'line_no' else 'int' if c in ('part_pos', 'pos') else 'string'}" for c in ELEMENT_COLUMNS
+)
+
+
 def typed_elements(prepared: DataFrame) -> DataFrame:
-    """One row per attribute, part and part attribute of each accepted line."""
+    """One row per attribute, part and part attribute of each accepted line.
+
+    Field values are text as written in the cell.  Lines whose list fields
+    hold only strings and nulls are typed by Spark's JSON reader; the rare
+    lines holding numbers, booleans, objects or lists in a field go through
+    a small Arrow-batched helper that slices the values out of the cell, so
+    their spacing and number format stay as written.
+    """
     acc = accepted_lines(prepared).dropDuplicates(list(LINE_KEY)).select(
         *LINE_KEY,
         F.col("raw_id").alias("collection_object_id"),
+        "attributedetail", "partdetail", _kind("attributedetail"), _kind("partdetail"),
+        (_needs_raw_text(F.col("v_attributedetail")) | _needs_raw_text(F.col("v_partdetail"))).alias("needs_raw"),
+    )
+    # Both branches read the checked lines; keep them so the checks run once.
+    # A lost executor only recomputes its own cached partitions.
+    acc = acc.persist(StorageLevel.MEMORY_AND_DISK)
+    plain = acc.where(~F.col("needs_raw")).select(
+        *LINE_KEY, "collection_object_id",
         F.when(F.col(_kind("attributedetail")).isin(KIND_OBJECT, KIND_ARRAY), typed_attributes(F.col("attributedetail"))).alias("attributes"),
         F.when(F.col(_kind("partdetail")).isin(KIND_OBJECT, KIND_ARRAY), typed_parts(F.col("partdetail"))).alias("parts"),
     )
-    return element_rows(acc)
+    raw = acc.where(F.col("needs_raw")).select(*LINE_KEY, "collection_object_id", "attributedetail", "partdetail")
+    raw_json.register_for_workers()
+    columns = ELEMENT_COLUMNS
+    written = raw.mapInPandas(lambda batches: raw_json.element_batches(batches, columns), _ELEMENT_SCHEMA)
+    return element_rows(plain).unionByName(written)
