@@ -25,8 +25,15 @@ from voucher.sources.tables import CELL_COLUMNS
 MAX_CELLS = 64
 
 
-def read_export_csv(spark: SparkSession, paths: Sequence[str] | str, max_cells: int = MAX_CELLS) -> DataFrame:
-    """Raw export lines of CSV files: export_file, line_no, the cells, trailing_cells."""
+def read_export_csv(
+    spark: SparkSession, paths: Sequence[str] | str, max_cells: int = MAX_CELLS, line_number_column: str | None = None
+) -> DataFrame:
+    """Raw export lines of CSV files: export_file, line_no, the cells, trailing_cells.
+
+    ``line_number_column`` names a header column some exporters add to
+    number their data lines; when a file has it, line_no comes from it (so a
+    re-sent copy of a line keeps its number), otherwise from the position.
+    """
     schema = StructType([StructField(f"c{i}", StringType()) for i in range(max_cells)])
     raw = (
         spark.read.schema(schema)
@@ -49,9 +56,13 @@ def read_export_csv(spark: SparkSession, paths: Sequence[str] | str, max_cells:
     by_name = F.map_from_arrays(F.col("header"), F.slice(F.col("cells"), 1, n_head))
     last_filled = F.array_max(F.transform(F.col("cells"), lambda c, i: F.when(c.isNotNull(), i + 1)))
     surplus = F.slice(F.col("cells"), n_head + 1, F.greatest(F.coalesce(last_filled, F.lit(0)) - n_head, F.lit(0)))
+    line_no = F.col("line_no").cast("bigint")
+    if line_number_column is not None:
+        given = by_name.getItem(line_number_column)
+        line_no = F.coalesce(given.try_cast("bigint"), line_no)
     return lines.select(
         F.element_at(F.split("path", "/"), -1).alias("export_file"),
-        F.col("line_no").cast("bigint").alias("line_no"),
+        line_no.alias("line_no"),
         *[by_name.getItem(c).alias(c) for c in CELL_COLUMNS],
         F.when(F.size(surplus) > 0, F.array_join(surplus, ",", "")).alias("trailing_cells"),
     )
