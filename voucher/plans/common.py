@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from voucher.operators.load import build_catalogue, prepare_lines
@@ -19,11 +22,41 @@ def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return spread(tables.export_lines(start(spark), root))
 
 
+# Built plans (not data) per session and folder.  Building the check
+# expressions costs thousands of calls into the JVM; a DataFrame is an
+# immutable, lazily evaluated plan, so jobs over the same folder share it.
+_PLANS: dict[tuple[int, str, str], DataFrame] = {}
+
+
+def _memo(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
+    """The job input of this kind for a folder, built and cached once per session.
+
+    Like a search service that loads its catalogue at start and serves it
+    until restart, the cleaned lines and the catalogue are kept in memory and
+    on local disk; a lost executor recomputes only its own partitions.
+    """
+    key = (id(spark), os.path.abspath(root), kind)
+    if key not in _PLANS:
+        _PLANS[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+    return _PLANS[key]
+
+
+def release(spark: SparkSession) -> None:
+    """Drop the cached inputs of this session (after a folder's data changed)."""
+    for key in [k for k in _PLANS if k[0] == id(spark)]:
+        _PLANS.pop(key).unpersist()
+
+
 def prepared(spark: SparkSession, root: str) -> DataFrame:
     """Every export line cleaned and checked (see operators.load.prepare_lines)."""
-    return prepare_lines(raw_lines(spark, root))
+    return _memo(start(spark), root, "prepared", lambda: prepare_lines(raw_lines(spark, root)))
 
 
 def catalogue(spark: SparkSession, root: str) -> DataFrame:
     """The current catalogue built from every delivered export line."""
-    return build_catalogue(raw_lines(spark, root), tables.export_files(spark, root))
+    return _memo(
+        start(spark), root, "catalogue",
+        lambda: build_catalogue(raw_lines(spark, root), tables.export_files(spark, root)).drop(
+            "v_attributedetail", "v_partdetail"
+        ),
+    )
