@@ -61,21 +61,24 @@ def connected_groups(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     for _ in range(max_rounds):
         via_edges = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nbr"))
         step = labels.join(via_edges.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nbr", F.col("label"))).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", F.col("label"))).alias("label")
         )
-        jumped = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left").select(
-            "node", F.least("label", F.coalesce("label2", F.col("label"))).alias("label")
+        parents = step.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+        jumped = step.join(parents, "label", "left").select(
+            "node", "old", F.least("label", F.coalesce("parent_label", F.col("label"))).alias("label")
         ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
     raise RuntimeError("connected components did not converge")
 
 
 def related_specimen_groups(catalogue: DataFrame, links: DataFrame) -> DataFrame:
     """Records in linked groups of two or more: group_id (smallest id) and group size."""
-    labels = connected_groups(record_edges(catalogue, links))
+    # Every round reads the edges; checkpoint them once so rounds do not redo
+    # the reference extraction and joins.
+    edges = record_edges(catalogue, links).checkpoint(eager=True)
+    labels = connected_groups(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("specimen_id"), F.col("label").alias("group_id"), F.col("group_size").cast("bigint")

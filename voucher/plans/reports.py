@@ -85,5 +85,9 @@ def related_item_links(spark: SparkSession, root: str) -> DataFrame:
 
 def related_specimen_groups(spark: SparkSession, root: str) -> DataFrame:
     cat = catalogue(spark, root).select("specimen_id", "guid", "relatedcatalogeditems")
-    cat = cat.checkpoint(eager=True)
     return links.related_specimen_groups(cat, links.related_item_links(cat))
+
+
+def collection_field_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection and catalogue field, how many records fill it."""
+    return audits.field_coverage(catalogue(spark, root))
