@@ -25,7 +25,11 @@ def raw_lines(spark: SparkSession, root: str) -> DataFrame:
 # Built plans (not data) per session and folder.  Building the check
 # expressions costs thousands of calls into the JVM; a DataFrame is an
 # immutable, lazily evaluated plan, so jobs over the same folder share it.
-_PLANS: dict[tuple[int, str, str], DataFrame] = {}
+_PLANS: dict[tuple[str, int, str, str], DataFrame] = {}
+
+
+def _session_key(spark: SparkSession) -> tuple[str, int]:
+    return spark.sparkContext.applicationId, id(spark)
 
 
 def _memo(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
@@ -35,7 +39,7 @@ def _memo(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
     until restart, the cleaned lines and the catalogue are kept in memory and
     on local disk; a lost executor recomputes only its own partitions.
     """
-    key = (id(spark), os.path.abspath(root), kind)
+    key = (*_session_key(spark), os.path.abspath(root), kind)
     if key not in _PLANS:
         _PLANS[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
     return _PLANS[key]
@@ -43,7 +47,7 @@ def _memo(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
 
 def release(spark: SparkSession) -> None:
     """Drop the cached inputs of this session (after a folder's data changed)."""
-    for key in [k for k in _PLANS if k[0] == id(spark)]:
+    for key in [k for k in _PLANS if k[:2] == _session_key(spark)]:
         _PLANS.pop(key).unpersist()
 
 
