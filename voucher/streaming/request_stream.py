@@ -40,7 +40,8 @@ def process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     before = state.first().max_submitted_us if state is not None else None
     rows = batch.select(
         "request_id", "attribute_type", F.unix_micros("submitted_at").alias("sub_us"), F.unix_micros("received_at").alias("rec_us"),
-        F.date_trunc("hour", "submitted_at").alias("window_start"),
+        # the UTC hour, by instant arithmetic so the session time zone plays no part
+        F.timestamp_micros(F.floor(F.unix_micros("submitted_at") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)).alias("window_start"),
     )
     # A micro-batch is bounded (one log file), so its running maximum is one small sort.
     earlier = Window.orderBy("rec_us").rangeBetween(Window.unboundedPreceding, -1)
