@@ -131,8 +131,6 @@ def element_batches(batches, columns):
 
 def register_for_workers() -> None:
     """Ship this module to Python workers by value, so they need no install."""
-    import sys
+    from voucher.session import ship_to_workers
 
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ship_to_workers(__name__)

@@ -61,14 +61,15 @@ def _kind(c: str) -> str:
     return "k_" + c
 
 
-def prepare_lines(raw_lines: DataFrame) -> DataFrame:
+def prepare_lines(raw_lines: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Clean and check every export line; no shuffle.
 
     Output: export_file, line_no, raw_id (the untouched record id), the
     fifteen normalized cells, trailing_cells, has_point_text, lat, lon,
     coord_status, began_ts, k_<col> JSON kinds, v_attributedetail and
     v_partdetail (the parsed lists as variants) and reject_reason (null for
-    accepted lines).
+    accepted lines).  Cells named in ``keep_raw`` are also carried untouched
+    as raw_<name>.
     """
     lines = with_all_cells(raw_lines)
     base = lines.select(
@@ -76,6 +77,7 @@ def prepare_lines(raw_lines: DataFrame) -> DataFrame:
         F.col("collection_object_id").alias("raw_id"),
         *[normalize_cell(F.col(c)).alias(c) for c in CELL_COLUMNS],
         F.col("trailing_cells"),
+        *[F.col(c).alias("raw_" + c) for c in keep_raw],
     )
     base = with_began_ts(with_coordinates(base))
     parsed = with_json_cells(base, KIND_COLUMNS, kind_prefix="k_")

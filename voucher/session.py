@@ -73,3 +73,16 @@ def tune(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
+
+
+def ship_to_workers(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Workers then need only pandas and the standard library, not this
+    package, to run the module's Arrow-batched helpers.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,18 +1,24 @@
 """Continuous catalogue load from export files as they arrive.
 
-A file stream over a folder of export-line Parquet files feeds
-``foreachBatch``.  Each micro-batch is cleaned and checked like a batch
-load; its accepted lines are upserted into the catalogue, where a record is
-replaced only by a line later in load order (exported_at, export_file,
-line_no), so a file that arrives late never overwrites newer data.  Rejected
-lines are appended to the quarantine unless a copy is already there.  The
-attribute type facet is kept as a small counts table updated by deltas:
-elements of replaced records are retracted and those of their successors
-added.
-
-Progress lives in the stream checkpoint and every table write is a new
-committed version, so a restarted stream resumes after the last committed
-batch and a batch replayed after a crash rewrites the same version.
+Two streaming queries read the same folder of export-line files:
+
+* the quarantine query checks every line (the same per-line projection as
+  the batch load), keeps the rejected ones with their raw cells, drops
+  copies of a line already seen (a small state of rejected line keys) and
+  appends them to a Parquet sink, exactly once through the sink's log;
+* the catalogue query keeps, in Spark's state store, one small state per
+  record id: the load key (exported_at, export_file, line_no) of its
+  current line and that line's attribute types.  ``applyInPandasWithState``
+  compares each batch's lines of an id with that state; only a line later in
+  load order wins, so a file that arrives late never overwrites newer data.
+  A win emits the new record and facet deltas: -1 for each attribute type of
+  the replaced line, +1 for each of the new one.
+
+``foreachBatch`` appends the upserts to a change log (one folder per batch,
+rewritten whole if the batch is replayed) and adds the deltas to the
+attribute type counts, a small table committed as a new version per batch.
+Each batch therefore costs work in proportion to the batch, not to the
+catalogue.  Readers take, per id, the latest entry of the change log.
 """
 
 from __future__ import annotations
@@ -21,140 +27,166 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from voucher.operators.load import (
-    CATALOGUE_COLUMNS,
-    accepted_lines,
-    prepare_lines,
-    rejected_lines,
-    upsert_winners,
-    with_load_order,
-)
+from voucher.operators.load import CATALOGUE_COLUMNS, prepare_lines
 from voucher.operators.nested import typed_attributes
 from voucher.operators.ordering import ranked_counts
-from voucher.session import bounded_broadcast, tune
+from voucher.session import bounded_broadcast, ship_to_workers, tune
 from voucher.sources import catalogue_store as store
 from voucher.sources.tables import LINE_KEY
 
 RAW_QUARANTINE_CELLS = ("collection_object_id", "guid", "dec_lat", "dec_long", "began_date", "attributedetail", "partdetail")
+_RECORD_FIELDS = tuple(c for c in CATALOGUE_COLUMNS if c != "specimen_id")
 
+STATE_SCHEMA = StructType([
+    StructField("exported_us", LongType()),
+    StructField("export_file", StringType()),
+    StructField("line_no", LongType()),
+    StructField("types", ArrayType(StringType())),
+])
 
-def _tables(root: str) -> dict[str, str]:
+
+def _paths(root: str) -> dict[str, str]:
     return {
-        "catalogue": os.path.join(root, "catalogue"),
+        "changes": os.path.join(root, "catalogue_changes"),
         "quarantine": os.path.join(root, "quarantine"),
         "facet": os.path.join(root, "facet"),
-        "checkpoint": os.path.join(root, "checkpoint"),
+        "catalogue_checkpoint": os.path.join(root, "checkpoint", "catalogue"),
+        "quarantine_checkpoint": os.path.join(root, "checkpoint", "quarantine"),
     }
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
-def _latest(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
-    version, _ = store.committed_state(spark, root)
-    return version, store.read_version(spark, root, version)
-
-
-def upsert_by_load_order(current: DataFrame | None, winners: DataFrame) -> DataFrame:
-    """Keep, per id, whichever of the current record and the new line is later in load order."""
-    if current is None:
-        return winners
-    both = current.unionByName(winners)
-    key = F.struct("exported_at", "export_file", "line_no")
-    cols = [c for c in both.columns if c != "specimen_id"]
-    best = both.groupBy("specimen_id").agg(F.max_by(F.struct(*cols), key).alias("r"))
-    return best.select("specimen_id", *[F.col("r." + c).alias(c) for c in cols])
-
-
-def _type_counts(records: DataFrame, sign: int) -> DataFrame:
-    typed = records.select(typed_attributes(F.col("attributedetail")).alias("attributes"))
-    return typed.select(F.explode("attributes.attribute_type").alias("attribute_type")).where(
-        F.col("attribute_type").isNotNull()
-    ).groupBy("attribute_type").agg((F.count(F.lit(1)) * F.lit(sign)).alias("delta"))
-
-
-def process_batch(spark: SparkSession, root: str, batch: DataFrame, files: DataFrame, batch_id: int, facet: bool) -> None:
-    """Apply one micro-batch of export lines to the catalogue, quarantine and facet."""
-    paths = _tables(root)
+def _upsert_state(key, batches, state):
+    """Per record id: keep the line latest in load order; emit the record and facet deltas."""
+    import warnings
+
+    import pandas as pd
+
+    # Record rows and delta rows leave different columns empty; the worker's
+    # concatenation of them warns about a future pandas dtype rule.
+    warnings.filterwarnings("ignore", message="The behavior of DataFrame concatenation", category=FutureWarning)
+
+    lines = pd.concat(list(batches), ignore_index=True)
+    order = ["exported_us", "export_file", "line_no"]
+    lines = lines.sort_values(order, kind="mergesort")
+    last = lines.iloc[-1]
+    new_key = (int(last["exported_us"]), str(last["export_file"]), int(last["line_no"]))
+    old_types: list = []
+    if state.exists:
+        old = state.get
+        old_key = (int(old[0]), str(old[1]), int(old[2]))
+        if new_key <= old_key:
+            return
+        old_types = list(old[3]) if old[3] is not None else []
+    new_types = [t for t in (last["types"] if last["types"] is not None else []) if t is not None]
+    state.update((new_key[0], new_key[1], new_key[2], new_types))
+    record = {c: last[c] for c in lines.columns if c != "types"}
+    rows = [dict(record, kind="record", attribute_type=None, delta=0)]
+    rows += [dict(kind="delta", specimen_id=key[0], attribute_type=t, delta=-1) for t in old_types]
+    rows += [dict(kind="delta", specimen_id=key[0], attribute_type=t, delta=1) for t in new_types]
+    yield pd.DataFrame(rows)
+
+
+def _output_schema(records: DataFrame) -> StructType:
+    fields = [StructField("kind", StringType())] + [f for f in records.schema.fields if f.name != "types"]
+    return StructType(fields + [StructField("attribute_type", StringType()), StructField("delta", LongType())])
+
+
+def _apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Append the batch's upserts to the change log and add its deltas to the facet."""
+    paths = _paths(root)
     batch = batch.persist()
-    prepared = prepare_lines(batch)
-    # quarantine: the batch's rejected lines with their raw cells, minus copies already kept
-    rejects = rejected_lines(prepared).select(*LINE_KEY, "reject_reason")
-    raw = batch.dropDuplicates(list(LINE_KEY)).select(*LINE_KEY, *RAW_QUARANTINE_CELLS)
-    rows = rejects.join(raw, list(LINE_KEY))
-    kept = _read_or_none(spark, paths["quarantine"])
-    if kept is not None:
-        rows = rows.join(kept.select(*LINE_KEY), list(LINE_KEY), "left_anti")
-    rows.write.mode("append").parquet(paths["quarantine"])
-
-    # catalogue: upsert the batch's winners, later load order wins
-    winners = upsert_winners(prepared, files)
-    winners = winners.select(*CATALOGUE_COLUMNS, "exported_at", *[c for c in winners.columns if c.startswith("k_")])
-    version, current = _latest(spark, paths["catalogue"])
-    updated = upsert_by_load_order(current, winners)
-    if facet:
-        # retract elements of records the batch replaces, add their successors'
-        changed = updated.join(current.select("specimen_id", "export_file", "line_no"), ["specimen_id", "export_file", "line_no"], "left_anti") if current is not None else updated
-        old = current.join(changed.select("specimen_id"), "specimen_id") if current is not None else None
-        deltas = _type_counts(changed, 1)
-        if old is not None:
-            deltas = deltas.unionByName(_type_counts(old, -1))
-        # counts as of the catalogue version this batch starts from, so a
-        # replayed batch recomputes the same next version
-        counts = store.read_version(spark, paths["facet"], version)
-        if counts is not None:
-            deltas = deltas.unionByName(counts.select("attribute_type", F.col("n_elements").alias("delta")))
-        new_counts = deltas.groupBy("attribute_type").agg(F.sum("delta").alias("n_elements")).where(F.col("n_elements") > 0)
-        store.write_version(spark, paths["facet"], version + 1, new_counts, [str(batch_id)])
-    store.write_version(spark, paths["catalogue"], version + 1, updated, [str(batch_id)])
+    records = batch.where(F.col("kind") == "record").select("specimen_id", *_RECORD_FIELDS, "exported_us")
+    records.write.mode("overwrite").parquet(os.path.join(paths["changes"], f"batch={batch_id:09d}"))
+    deltas = batch.where(F.col("kind") == "delta").groupBy("attribute_type").agg(F.sum("delta").alias("delta"))
+    version, _ = store.committed_state(spark, paths["facet"])
+    # A replayed batch finds its own commit as the latest; start from the one before it.
+    done = {r.version: r.files for r in store.commit_log(spark, paths["facet"]).collect()}
+    base = version
+    while base > 0 and str(batch_id) in (done.get(base) or []):
+        base -= 1
+    counts = store.read_version(spark, paths["facet"], base)
+    if counts is not None:
+        deltas = deltas.unionByName(counts.select("attribute_type", F.col("n_elements").alias("delta")))
+    new_counts = deltas.groupBy("attribute_type").agg(F.sum("delta").alias("n_elements")).where(F.col("n_elements") > 0)
+    store.write_version(spark, paths["facet"], base + 1, new_counts, [str(batch_id)])
     batch.unpersist()
 
 
 def run_export_stream(
-    spark: SparkSession, lines_dir: str, files: DataFrame, root: str, facet: bool = False, max_files_per_trigger: int = 1
+    spark: SparkSession, lines_dir: str, files: DataFrame, root: str, max_files_per_trigger: int = 1
 ) -> None:
     """Stream every export-line file under ``lines_dir`` into the tables under ``root``.
 
     Runs until the folder is drained (availableNow) and can be called again:
-    the checkpoint makes it resume after the last committed batch.
+    the checkpoints make both queries resume after their last committed batch.
     """
     tune(spark)
-    paths = _tables(root)
+    paths = _paths(root)
     schema = spark.read.parquet(lines_dir).schema
     manifest = bounded_broadcast(files.select("export_file", "exported_at").dropDuplicates(["export_file"]))
-    manifest = manifest.persist()
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_dir)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(spark, root, df, manifest, batch_id, facet))
-        .option("checkpointLocation", paths["checkpoint"])
-        .trigger(availableNow=True)
-        .start()
+
+    def source() -> DataFrame:
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_dir)
+
+    quarantine = _rejected_with_cells(source())
+    q1 = (
+        quarantine.writeStream.format("parquet").option("path", paths["quarantine"])
+        .option("checkpointLocation", paths["quarantine_checkpoint"]).trigger(availableNow=True).start()
+    )
+
+    accepted = prepare_lines(source()).where(F.col("reject_reason").isNull()).join(manifest, "export_file", "left")
+    records = accepted.select(
+        F.col("raw_id").alias("specimen_id"), *_RECORD_FIELDS,
+        F.unix_micros("exported_at").alias("exported_us"),
+        typed_attributes(F.col("attributedetail"))["attribute_type"].alias("types"),
     )
-    query.awaitTermination()
-    manifest.unpersist()
+    ship_to_workers(__name__)
+    upserts = records.groupBy("specimen_id").applyInPandasWithState(
+        _upsert_state, _output_schema(records), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    q2 = (
+        upserts.writeStream.foreachBatch(lambda df, batch_id: _apply_batch(spark, root, df, batch_id))
+        .option("checkpointLocation", paths["catalogue_checkpoint"]).outputMode("append")
+        .trigger(availableNow=True).start()
+    )
+    q1.awaitTermination()
+    q2.awaitTermination()
+
+
+def _rejected_with_cells(lines: DataFrame) -> DataFrame:
+    """Rejected lines with reason and raw cells; a line's copies are kept once.
+
+    The de-duplication state holds the keys of rejected lines only.
+    """
+    checked = prepare_lines(lines, keep_raw=RAW_QUARANTINE_CELLS)
+    return checked.where(F.col("reject_reason").isNotNull()).select(
+        *LINE_KEY, "reject_reason", *[F.col("raw_" + c).alias(c) for c in RAW_QUARANTINE_CELLS]
+    ).dropDuplicates(list(LINE_KEY))
 
 
 def streamed_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    _, current = _latest(spark, _tables(root)["catalogue"])
-    return current.select(*CATALOGUE_COLUMNS)
+    """The current catalogue: per id, the latest entry of the change log in load order."""
+    changes = spark.read.parquet(_paths(root)["changes"]).drop("batch")
+    key = F.struct("exported_us", "export_file", "line_no")
+    latest = changes.groupBy("specimen_id").agg(F.max_by(F.struct(*_RECORD_FIELDS), key).alias("r"))
+    return latest.select("specimen_id", *[F.col("r." + c).alias(c) for c in _RECORD_FIELDS])
 
 
 def streamed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_tables(root)["quarantine"]).select(*LINE_KEY, "reject_reason", *RAW_QUARANTINE_CELLS)
+    return spark.read.parquet(_paths(root)["quarantine"]).select(*LINE_KEY, "reject_reason", *RAW_QUARANTINE_CELLS)
 
 
 def streamed_facet(spark: SparkSession, root: str) -> DataFrame:
-    _, counts = _latest(spark, _tables(root)["facet"])
+    _, counts = _latest(spark, _paths(root)["facet"])
+    if counts is None:
+        counts = spark.createDataFrame([], "attribute_type string, n_elements bigint")
     counts = counts.select("attribute_type", F.col("n_elements").cast("bigint").alias("n_elements"))
     return ranked_counts(counts, "n_elements", ["attribute_type"], limit=100_000)
 
 
-__all__ = [
-    "run_export_stream", "streamed_catalogue", "streamed_quarantine", "streamed_facet", "upsert_by_load_order",
-    "accepted_lines", "with_load_order",
-]
+def _latest(spark: SparkSession, root: str):
+    version, _ = store.committed_state(spark, root)
+    return version, store.read_version(spark, root, version)
