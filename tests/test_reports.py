@@ -39,7 +39,9 @@ def _matches(rows, req):
 
 
 def _page(rows, sids):
-    key = lambda s: (_n(rows[s], "guid") is None, (_n(rows[s], "guid") or "").encode(), s.encode())
+    def key(s):
+        return (_n(rows[s], "guid") is None, (_n(rows[s], "guid") or "").encode(), s.encode())
+
     ranked = sorted(sids, key=key)[:100]
     return [(i + 1, s) for i, s in enumerate(ranked) if bf.decode_failure(rows[s]) is None]
 

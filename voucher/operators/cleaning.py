@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voucher.functions.dates import instant_from_parts, iso_parts
 from voucher.functions.json_cells import with_json_cells
 from voucher.functions.numbers import decimal_candidate, finite
-from voucher.functions.text import normalize_cell
+from voucher.functions.text import WHITESPACE, normalize_cell
 from voucher.sources.tables import CELL_COLUMNS, LINE_KEY
 
 COORD_OK = "ok"
@@ -94,3 +94,38 @@ def cell_kinds(lines: DataFrame, cols: Iterable[str] = CELL_COLUMNS) -> DataFram
     return with_json_cells(exploded, ["cell"], kind_prefix="kind_").select(
         *LINE_KEY, "column_name", F.col("kind_cell").alias("kind")
     )
+
+
+def _sql_chars(chars: str) -> str:
+    return " || ".join(f"chr({ord(c)})" for c in chars)
+
+
+# The cleaning and point rules stated in SQL over the raw export lines, for tests.
+_WS_SQL = _sql_chars(WHITESPACE)
+_CELLS_SQL = ", ".join(
+    f"CASE WHEN {c} IS NULL OR {c} = '' THEN NULL ELSE trim({c}, {_WS_SQL}) END AS {c}" for c in CELL_COLUMNS
+)
+NORMALIZED_LINES_SQL = f"""
+SELECT export_file, line_no, {_CELLS_SQL}
+FROM (SELECT DISTINCT ON (export_file, line_no) * FROM specimen_export ORDER BY export_file, line_no)
+"""
+_NUMBER_SQL = "regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST({c} AS DOUBLE))"
+_POINT_BASE_SQL = f"""
+WITH n AS ({NORMALIZED_LINES_SQL}),
+p AS (
+  SELECT export_file, line_no,
+         ({_NUMBER_SQL.format(c="dec_lat")}) AND ({_NUMBER_SQL.format(c="dec_long")}) AS numeric,
+         TRY_CAST(dec_lat AS DOUBLE) AS lat_v, TRY_CAST(dec_long AS DOUBLE) AS lon_v
+  FROM n WHERE dec_lat IS NOT NULL AND dec_long IS NOT NULL AND dec_lat <> '' AND dec_long <> ''
+)
+"""
+POINTS_SQL = _POINT_BASE_SQL + """
+SELECT export_file, line_no, CASE WHEN numeric THEN lat_v END AS lat, CASE WHEN numeric THEN lon_v END AS lon FROM p
+"""
+POINT_STATUS_SQL = _POINT_BASE_SQL + """
+SELECT export_file, line_no,
+       CASE WHEN NOT coalesce(numeric, false) THEN 'not_numeric'
+            WHEN lat_v BETWEEN -90 AND 90 AND lon_v BETWEEN -180 AND 180 THEN 'ok'
+            ELSE 'out_of_range' END AS status
+FROM p
+"""

@@ -79,3 +79,22 @@ def run_request_stream(spark: SparkSession, log_dir: str, root: str) -> None:
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     accepted = spark.read.parquet(_paths(root)["accepted"])
     return accepted.groupBy("window_start", "attribute_type").agg(F.count(F.lit(1)).cast("bigint").alias("n_requests"))
+
+
+# The final counts stated in SQL over the whole request log, for tests.
+HOURLY_REQUEST_COUNTS_SQL = """
+WITH seen AS (
+  SELECT request_id, attribute_type, submitted_at,
+         max(submitted_at) OVER (ORDER BY received_at
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '1 microsecond' PRECEDING) AS latest_before
+  FROM search_requests
+),
+kept AS (
+  SELECT DISTINCT ON (request_id) request_id, attribute_type, submitted_at FROM seen
+  WHERE latest_before IS NULL OR submitted_at >= latest_before - INTERVAL '48 hours'
+  ORDER BY request_id
+)
+SELECT make_timestamp(CAST(floor(epoch_us(submitted_at) / 3600000000) AS BIGINT) * 3600000000) AS window_start,
+       attribute_type, count(*) AS n_requests
+FROM kept GROUP BY 1, 2
+"""
