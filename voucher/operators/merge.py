@@ -55,7 +55,7 @@ def merge_file(spark: SparkSession, root: str, export_file: str, file_lines: Dat
     if export_file in merged:
         return False
     winners, rejects = file_winners(file_lines, files)
-    store.write_quarantine(root, export_file, rejects)
+    store.write_quarantine(root, rejects)
     current = store.read_version(spark, root, version)
     store.write_version(spark, root, version + 1, apply_winners(current, winners), [export_file])
     return True
@@ -105,7 +105,7 @@ def load_export(spark: SparkSession, root: str, lines: DataFrame, files: DataFra
     version, _ = store.committed_state(spark, root)
     prepared = prepare_lines(lines)
     rejects = rejected_lines(prepared).select(*LINE_KEY, F.col("raw_id").alias("collection_object_id"), "reject_reason")
-    rejects.write.mode("overwrite").partitionBy("export_file").parquet(store.quarantine_path(root) + "-batch-" + str(version + 1))
+    store.write_quarantine(root, rejects)
     winners = upsert_winners(prepared, files).select(*CATALOGUE_COLUMNS)
     current = store.read_version(spark, root, version)
     names = files_in_load_order(files)

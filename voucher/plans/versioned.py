@@ -40,15 +40,15 @@ def restart_export_load(spark: SparkSession, root: str, store_root: str | None =
         # of its quarantine, before its commit record.
         partial = lines.where(F.col("export_file") == F.lit(pending[0]))
         winners, rejects = merge.file_winners(partial, files)
-        store.write_quarantine(store_root, pending[0], rejects.limit(1))
+        store.write_quarantine(store_root, rejects.limit(1))
         winners.limit(1).write.mode("overwrite").parquet(store.version_path(store_root, version + 1))
     merge.merge_all(spark, store_root, lines, files)
     merge.merge_all(spark, store_root, lines, files)
     return store.read_latest(spark, store_root).select(*CATALOGUE_COLUMNS)
 
 
-def restart_quarantine(spark: SparkSession, store_root: str) -> DataFrame | None:
-    """The quarantine rows of a store (for checking restarts add no duplicates)."""
+def store_quarantine(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """The quarantine rows of a catalogue store."""
     return store.read_quarantine(spark, store_root)
 
 

@@ -7,8 +7,8 @@ Layout under one root folder (shared storage on a cluster):
   naming the export files it merged.  A version is visible only once its
   commit record exists, so readers never see a half-written snapshot and a
   writer that dies mid-way leaves nothing visible;
-* ``quarantine/<file>/`` -- rejected lines of each merged file, rewritten
-  whole on every attempt so restarts never duplicate rows.
+* ``quarantine/export_file=<file>/`` -- rejected lines of each loaded
+  file, rewritten whole on every attempt so restarts never duplicate rows.
 
 A single writer is assumed, as for any plain-Parquet table.
 """
@@ -16,11 +16,9 @@ A single writer is assumed, as for any plain-Parquet table.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 COMMIT_SCHEMA = StructType([
@@ -41,11 +39,8 @@ def version_path(root: str, version: int) -> str:
     return os.path.join(_versions(root), f"v{version:06d}")
 
 
-def quarantine_path(root: str, export_file: str | None = None) -> str:
-    base = os.path.join(root, "quarantine")
-    if export_file is None:
-        return base
-    return os.path.join(base, "file=" + re.sub(r"[^A-Za-z0-9._-]", "_", export_file))
+def quarantine_path(root: str) -> str:
+    return os.path.join(root, "quarantine")
 
 
 def commit_log(spark: SparkSession, root: str) -> DataFrame:
@@ -87,9 +82,16 @@ def write_version(spark: SparkSession, root: str, version: int, catalogue: DataF
     record.coalesce(1).write.mode("append").json(_commits(root))
 
 
-def write_quarantine(root: str, export_file: str, rejects: DataFrame) -> None:
-    """Replace the quarantine of one export file with ``rejects``."""
-    rejects.write.mode("overwrite").parquet(quarantine_path(root, export_file))
+def write_quarantine(root: str, rejects: DataFrame) -> None:
+    """Replace the quarantine of every export file present in ``rejects``.
+
+    The quarantine is partitioned by export_file and written with dynamic
+    partition overwrite, so rerunning a file replaces only that file's rows.
+    """
+    (
+        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("export_file").parquet(quarantine_path(root))
+    )
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
@@ -97,17 +99,3 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
         return spark.read.parquet(quarantine_path(root))
     except AnalysisException:
         return None
-
-
-def drop_partition_column(df: DataFrame) -> DataFrame:
-    return df.drop("file") if "file" in df.columns else df
-
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-__all__ = [
-    "commit_log", "committed_state", "read_version", "read_latest", "write_version", "write_quarantine",
-    "read_quarantine", "version_path", "quarantine_path", "drop_partition_column", "empty_like", "F",
-]
