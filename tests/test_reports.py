@@ -148,3 +148,28 @@ def test_late_files(spark, data_dir):
                 want[f["export_file"]] = n
         got = {r.export_file: r.n_overtaking for r in reports.late_export_files(spark, path).collect()}
         assert got == want, folder
+
+
+def test_late_files_with_clock_skew(spark):
+    import datetime
+    import random
+
+    from voucher.operators.audits import late_files
+
+    # made-up manifest: transit times from -30 h (received before exported) to +200 h, one repeated row
+    rng = random.Random(7)
+    base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    rows = []
+    for i in range(60):
+        exported = base + datetime.timedelta(hours=rng.randint(0, 24 * 20))
+        rows.append((f"f{i:03d}.csv", exported, exported + datetime.timedelta(hours=rng.randint(-30, 200))))
+    rows.append(rows[5])
+    df = spark.createDataFrame(rows, "export_file string, exported_at timestamp, received_at timestamp")
+    got = {r.export_file: r.n_overtaking for r in late_files(df).collect()}
+    files = {r[0]: r for r in rows}.values()
+    want = {}
+    for f in files:
+        n = sum(1 for g in files if (g[1], g[0]) > (f[1], f[0]) and g[2] < f[2])
+        if n:
+            want[f[0]] = n
+    assert got == want
