@@ -62,11 +62,16 @@ def process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     judged.unpersist()
 
 
-def run_request_stream(spark: SparkSession, log_dir: str, root: str) -> None:
-    """Drain every request-log file under ``log_dir`` into the tables under ``root``."""
+def run_request_stream(spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int = 6) -> None:
+    """Drain every request-log file under ``log_dir`` into the tables under ``root``.
+
+    Files must arrive in received_at order; a batch may hold several of them,
+    since rows received earlier within a batch are covered by the running
+    maximum.
+    """
     tune(spark)
     schema = spark.read.parquet(log_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(log_dir)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(log_dir)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(spark, root, df, batch_id))
         .option("checkpointLocation", _paths(root)["checkpoint"])
