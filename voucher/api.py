@@ -25,8 +25,19 @@ def read_specimen_csv(spark: SparkSession, path: str | Sequence[str], line_numbe
     return csv_export.read_export_csv(spark, path, line_number_column=line_number_column)
 
 
-def load_specimens(spark: SparkSession, lines: DataFrame, files: DataFrame, table_path: str) -> DataFrame:
-    """Load lines into the versioned catalogue at ``table_path``; returns the new version."""
+def load_specimens(
+    spark: SparkSession, csv_path: str | Sequence[str], table_path: str, files: DataFrame | None = None
+) -> DataFrame:
+    """Load CSV export files into the versioned catalogue at ``table_path``.
+
+    ``files`` is the delivery manifest (export_file, exported_at) that fixes
+    the load order across files; without it files load in name order.  An
+    existing catalogue keeps the ids the new files lack.  Returns the new
+    version.
+    """
+    lines = csv_export.read_export_csv(spark, csv_path)
+    if files is None:
+        files = lines.select("export_file").distinct().select("export_file", F.lit(None).cast("timestamp").alias("exported_at"))
     merge.load_export(spark, table_path, lines, files)
     return catalogue_store.read_latest(spark, table_path)
 
