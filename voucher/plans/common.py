@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from voucher.operators.load import build_catalogue, prepare_lines
-from voucher.session import spread, tune, work_root
+from voucher.session import new_work_dir, spread, tune, work_root
 from voucher.sources import tables
 
 
@@ -33,22 +32,26 @@ def _session_key(spark: SparkSession) -> tuple[str, int]:
 
 
 def _memo(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
-    """The job input of this kind for a folder, built and cached once per session.
+    """The job input of this kind for a folder, built once per session.
 
     Like a search service that loads its catalogue at start and serves it
-    until restart, the cleaned lines and the catalogue are kept in memory and
-    on local disk; a lost executor recomputes only its own partitions.
+    until restart, the checked lines and the catalogue are written once as
+    Parquet tables in the shared work folder and every later job reads
+    them: column pruning and filter pushdown apply, lineage back to the raw
+    lines is cut, and a lost executor costs a re-read, not a recompute.
     """
     key = (*_session_key(spark), os.path.abspath(root), kind)
     if key not in _PLANS:
-        _PLANS[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        path = new_work_dir(spark, kind)
+        build().write.parquet(path)
+        _PLANS[key] = spark.read.parquet(path)
     return _PLANS[key]
 
 
 def release(spark: SparkSession) -> None:
-    """Drop the cached inputs of this session (after a folder's data changed)."""
+    """Forget this session's built inputs (after a folder's data changed)."""
     for key in [k for k in _PLANS if k[:2] == _session_key(spark)]:
-        _PLANS.pop(key).unpersist()
+        _PLANS.pop(key)
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
