@@ -94,16 +94,19 @@ def catalogue_changes(prepared: DataFrame, files: DataFrame) -> DataFrame:
     return with_before.select("export_file", "specimen_id", action.alias("action"))
 
 
-def load_export(spark: SparkSession, root: str, lines: DataFrame, files: DataFrame) -> int:
+def load_export(
+    spark: SparkSession, root: str, lines: DataFrame, files: DataFrame, prepared: DataFrame | None = None
+) -> int:
     """Load a batch of export files as one new catalogue version.
 
     Winners of the batch replace or join the latest committed snapshot; ids
     the batch lacks are kept; rejected lines go to each file's quarantine.
-    Loading the same files again yields identical records.  Returns the new
-    version number.
+    Loading the same files again yields identical records.  ``prepared`` may
+    pass lines already checked by prepare_lines.  Returns the new version
+    number.
     """
     version, _ = store.committed_state(spark, root)
-    prepared = prepare_lines(lines)
+    prepared = prepare_lines(lines) if prepared is None else prepared
     rejects = rejected_lines(prepared).select(*LINE_KEY, F.col("raw_id").alias("collection_object_id"), "reject_reason")
     store.write_quarantine(root, rejects)
     winners = upsert_winners(prepared, files).select(*CATALOGUE_COLUMNS)

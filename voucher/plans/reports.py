@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voucher.functions.dates import utc_instant
 from voucher.operators import audits, links, requests, sketches
 from voucher.operators.cleaning import distinct_lines, normalize_cells
-from voucher.operators.load import CATALOGUE_COLUMNS, build_catalogue, rejected_lines
+from voucher.operators.load import CATALOGUE_COLUMNS, rejected_lines, upsert_winners
 from voucher.plans.common import catalogue, prepared, raw_lines, start
 from voucher.session import bounded_broadcast
 from voucher.sources import tables
@@ -46,8 +46,8 @@ def catalogue_as_of(spark: SparkSession, root: str, as_of: str = "2025-01-01T00:
     """The catalogue rebuilt from files exported strictly before ``as_of``."""
     files = tables.export_files(start(spark), root).where(F.col("exported_at") < utc_instant(as_of))
     kept = bounded_broadcast(files.select("export_file").distinct())
-    lines = raw_lines(spark, root).join(kept, "export_file", "left_semi")
-    return build_catalogue(lines, files).select(*CATALOGUE_COLUMNS)
+    lines = prepared(spark, root).join(kept, "export_file", "left_semi")
+    return upsert_winners(lines, files).select(*CATALOGUE_COLUMNS)
 
 
 def popular_search_terms(spark: SparkSession, root: str) -> DataFrame:

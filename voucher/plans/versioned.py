@@ -16,7 +16,7 @@ from voucher.sources import tables
 def load_specimen_export(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Load every export file as one new catalogue version and return it."""
     store_root = store_root or new_work_dir(start(spark), "catalogue")
-    merge.load_export(spark, store_root, raw_lines(spark, root), tables.export_files(spark, root))
+    merge.load_export(spark, store_root, raw_lines(spark, root), tables.export_files(spark, root), prepared(spark, root))
     return store.read_latest(spark, store_root).select(*CATALOGUE_COLUMNS)
 
 
