@@ -113,3 +113,23 @@ def test_words_split():
 
     assert python_words("O'Brien 3.5 Ünïcode") == ["o", "brien", "3", "5", "ünïcode"]
     assert re.fullmatch(r"\w+", "x")
+
+
+def test_matching_values_by_grams(spark):
+    from voucher.functions.wildcard import is_plain_text, wildcard_to_like_column
+    from voucher.operators.requests import matching_values
+
+    # made-up attribute values and search texts, odd ones included
+    values = [("sex", v) for v in ["female", "male", "Male", "fémale ♀", "unknown", "ma", "", "f_m%e", "a*b"]]
+    values += [("weight", v) for v in ["280 g", "28 g", "2800", "12.5", "12,5"]]
+    texts = [("sex", t) for t in ["male", "mal", "ma", "m", "", "ém", "f?m*e", "f_m%e", "a\\*b", "le ♀", "MALE"]]
+    texts += [("weight", t) for t in ["28", "280", " g", "12.", "2?0", "800"]]
+    vals = spark.createDataFrame(values, "attribute_type string, attribute_value string")
+    pats = spark.createDataFrame(texts, "attribute_type string, pattern_text string").select(
+        "*", is_plain_text(F.col("pattern_text")).alias("plain"), wildcard_to_like_column(F.col("pattern_text")).alias("like_pattern")
+    )
+    got = sorted(tuple(r) for r in matching_values(vals, pats).collect())
+    want = sorted(
+        (ty, v, t) for ty, v in values for ty2, t in texts if ty == ty2 and bf.wildcard_match(v, t)
+    )
+    assert got == want
