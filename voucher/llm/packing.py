@@ -13,51 +13,58 @@ from pyspark.sql.types import StructType
 
 from voucher.session import ship_to_workers
 
-END = b"<|endoftext|>"
-
-
 class WordEncoder:
     """Token ids of texts, with each distinct word encoded once.
 
-    For tokenizers that never join characters across ASCII white space and
-    split punctuation from letters.  Ids are kept as little-endian 32-bit
-    words; the memory of known words starts anew at ``most`` of them.
+    For lower-casing tokenizers that drop white space, split punctuation from
+    letters and mark the last token of a run of letters with ``</w>``.  Ids
+    are kept as little-endian 32-bit words; the memory of known words starts
+    anew at ``most`` of them.
     """
 
-    def __init__(self, path: str, most: int = 400_000) -> None:
+    def __init__(self, path: str, most: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
-        self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.end = self.vocabulary[END.decode()]
-        self.stops = np.array([i for t, i in self.vocabulary.items() if not t.removesuffix("</w>").strip(".!?")], np.uint32)
-
-    def _plain(self, words: list[bytes]) -> None:
-        """Encode words as one text, parted by a special token that none of them holds."""
-        ids = np.array(self.tokenizer.encode(END.join(words).decode(errors="replace"), add_special_tokens=False).ids, np.uint32)
-        cuts = [-1, *np.flatnonzero(ids == self.end).tolist(), len(ids)]
-        data = ids.astype("<u4").tobytes()
-        self.known.update((w, data[4 * x + 4 : 4 * y]) for w, x, y in zip(words, cuts, cuts[1:], strict=False))
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        # By token id: does it end a run of letters, and a sentence?
+        self.last, self.stops = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        self.last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self.stops[[i for t, i in vocabulary.items() if not t.removesuffix("</w>").strip(".!?")]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Encode words of letters as one text, whose ids part after each word's last token."""
+        for at in range(0, len(words), 4096):
+            part = words[at : at + 4096]
+            ids = self._ids(b" ".join(part).decode())
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                self.known.update((w, data[x:y]) for w, x, y in zip(part, [0, *ends], ends, strict=False))
+            else:  # a letter that becomes a letter and a mark
+                self.known.update((w, self._ids(w.decode()).tobytes()) for w in part)
 
     def _learn(self, words: set[bytes]) -> None:
-        new, joined = set(), []
-        for w in words:
-            if b"<|" in w:
-                ids = self.tokenizer.encode(w.decode(errors="replace"), add_special_tokens=False).ids
-                self.known[w] = np.array(ids, "<u4").tobytes()
-                continue
-            base, stop = (w[:-1], w[-1:]) if w[-1:] in b".," and w[:-1].isalpha() else (w, b"")
-            if (low := base.lower()) != w:
-                joined.append((w, low, stop))
-            if low not in self.known:
-                new.add(low)
-        new |= {b".", b","} - self.known.keys()
-        if new:
-            self._plain(sorted(new))
-        self.known.update((w, self.known[low] + (self.known[stop] if stop else b"")) for w, low, stop in joined)
+        known, stopped = self.known, []
+        for w in (b".", b","):
+            known[w] = self._ids(w.decode()).tobytes()
+        letters = {w for w in words if w.isalpha()}
+        for w in words - letters:
+            base = w[:-1] if w[-1] in b".," else w
+            if base and (base.isalpha() or base.decode(errors="replace").isalpha()):
+                letters.add(base)
+                if base is not w:
+                    stopped.append((w, base))
+            elif w not in known:
+                known[w] = self._ids(w.decode(errors="replace")).tobytes()
+        self._learn_letters([w for w in letters if w not in known])
+        known.update((w, known[base] + known[w[-1:]]) for w, base in stopped)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]  # a special token's case counts
         if len(self.known) > self.most:
             self.known = {}
         missing = set().union(*split).difference(self.known)
@@ -96,7 +103,7 @@ def _boundaries(pieces: list, stops: np.ndarray, size: int, inside: int, hard: i
     """Where windows may end, and the penalty: none at a document's end, ``inside`` after a sentence, else ``hard``."""
     at, cost, base = [0], [0], 0
     for _, _, ids, _ in pieces:
-        ends = np.flatnonzero(np.isin(ids[:-2], stops)) + 1
+        ends = np.flatnonzero(stops[ids[:-2]]) + 1
         for end, penalty in [*((e, inside) for e in ends.tolist()), (len(ids), 0)]:
             while base + end - at[-1] > size:
                 at.append(at[-1] + size)
