@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voucher.session import work_root
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -31,6 +33,7 @@ def drop_shared_lines(
     back, so neither a very common line nor a huge group of copies meets in
     one task.  The texts themselves are shuffled once at most.
     """
+    work_root(docs.sparkSession)
     rows = docs.drop("n_lines", "n_dropped").withColumn(text_col, F.coalesce(text_col, F.lit("")))
     lines = F.split(F.col(text_col), "\n", -1)
     version = F.xxhash64(text_col)
@@ -43,6 +46,7 @@ def drop_shared_lines(
     )
     holders = long_lines.groupBy("k1", "k2", "id").agg(F.lit(1).alias("one"))
     shared = holders.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
+    shared = shared.select("k1", "k2", "keeper").checkpoint()  # written first, so that Spark can split a hot line in the join
     gone = long_lines.join(shared, ["k1", "k2"]).where("id < keeper").groupBy("id", "version").agg(F.collect_list("at").alias("gone"))
 
     joined = rows.withColumns({"__lines": lines, "__version": version}).join(

@@ -114,7 +114,7 @@ def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rest share a core with runs that differ beside it.
     """
     cores = runs.groupBy("core").agg(F.count(F.lit(1)).alias("c"), (F.min("whole") != F.max("whole")).alias("mixed")).where("c > 1")
-    shared = runs.join(cores.select("core", "mixed"), "core").checkpoint()
+    shared = runs.join(cores.select("core", "mixed").checkpoint(), "core").checkpoint()  # written first, so that Spark can split a hot core
     mixed = shared.where("mixed").drop("mixed")
     others = [F.col(c) for c in runs.columns if c not in ("core", "whole")]
     kinds = mixed.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("c"), F.min(F.struct(*others)).alias("one")).checkpoint()
