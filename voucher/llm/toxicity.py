@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voucher.llm.columns import Compute, with_text_columns
 from voucher.llm.decontaminate import words_of
-from voucher.session import ship_to_workers
+from voucher.session import ship_to_workers, work_root
 
 BLOCK = 64
 
@@ -66,12 +66,6 @@ def unit(v: np.ndarray) -> np.ndarray:
     return (v / np.linalg.norm(v)).astype(np.float32)
 
 
-def association(n11: np.ndarray, n10: np.ndarray, n1: int, n0: int) -> np.ndarray:
-    """Chi-square of each term with the label, from the examples of label 1 and 0 that hold it."""
-    n01, n00, n = n1 - n11, n0 - n10, n1 + n0
-    return n * (n11 * n00 - n10 * n01) ** 2 / np.maximum((n11 + n10) * (n01 + n00) * float(n1) * n0, 1)
-
-
 def learn_examples(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     per_label: int = 2000, max_terms: int = 1000, min_association: float = 20.0, min_effect: float = 0.012,
@@ -85,41 +79,49 @@ def learn_examples(
     terms are counted over all of ``docs``.  Labels other than 0 and 1 and
     labelled rows without a document are ignored.
     """
+    work_root(docs.sparkSession)
     marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
     counts = {r[0]: r[1] for r in marked.groupBy("label").count().collect()}
     chosen = marked.where("label = 1").orderBy(F.xxhash64("id"), "id").limit(per_label)
     chosen = chosen.union(marked.where("label = 0").orderBy(F.xxhash64("id"), "id").limit(per_label))
 
     def start() -> Compute:
-        return lambda texts: {"__words": [[f"{n} {w.decode(errors='replace')}" for w, n in sorted(Counter(words_of(t)).items())] for t in texts]}
+        def compute(texts: list[bytes]) -> dict[str, object]:
+            return {"__words": [[{"word": w.decode(errors="replace"), "n": n} for w, n in Counter(words_of(t)).items()] for t in texts]}
+
+        return compute
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    rows = with_text_columns(texts, "text", start, "__words array<string>", keep_text=False).orderBy("id").collect()
-    bags = [{w.encode(): int(n) for n, w in (x.split(" ", 1) for x in r["__words"])} for r in rows]
+    held = with_text_columns(texts, "text", start, "__words array<struct<word:string,n:int>>", keep_text=False).checkpoint()
+    rows = held.select("id", "label").orderBy("id", "label").collect()
+    place = {(r["id"], r["label"]): i for i, r in enumerate(rows)}
     y = np.array([r["label"] for r in rows], np.int64)
     n1, n0 = int(y.sum()), int(len(y) - y.sum())
-    held = {1: Counter(), 0: Counter()}
-    for bag, label in zip(bags, y.tolist(), strict=True):
-        held[label].update(bag.keys())
-    words = sorted(held[1].keys() | held[0].keys())
-    strength = association(np.array([held[1][w] for w in words], float), np.array([held[0][w] for w in words], float), n1, n0)
-    order = [i for i in np.argsort(-strength, kind="stable")[:max_terms] if strength[i] >= max(min_association, min_effect * len(y))]
-    terms = {words[i]: k for k, i in enumerate(order)}
+
+    words = held.select("id", "label", F.inline("__words"))
+    with_1, with_0 = F.sum("label").cast("double"), F.sum(1 - F.col("label")).cast("double")
+    chi_square = (n1 + n0) * (with_1 * n0 - with_0 * n1) ** 2 / (F.greatest((with_1 + with_0) * (n1 + n0 - with_1 - with_0), F.lit(1)) * max(1, n1 * n0))
+    strong = words.groupBy("word").agg(chi_square.alias("strength")).where(F.col("strength") >= max(min_association, min_effect * len(y)))
+    strong = strong.orderBy(F.desc("strength"), "word").limit(max_terms).checkpoint()
+    terms = {r["word"].encode(): k for k, r in enumerate(strong.collect())}
     idf = inverse_frequencies(docs, terms, text_col)
+    bags: dict[int, dict[int, int]] = {}
+    for r in words.join(F.broadcast(strong.select("word")), "word").collect():
+        bags.setdefault(place[r["id"], r["label"]], {})[terms[r["word"].encode()]] = r["n"]
 
     stands_for = np.array([counts.get(label, 0) / max(1, (n0, n1)[label]) for label in (0, 1)])
-    votes = stands_for[y] if len(y) else np.zeros(0)
-    found = [i for i, bag in enumerate(bags) if terms.keys() & bag.keys()]
+    votes = stands_for[y]
+    found = sorted(bags)
     rest = np.setdiff1d(np.arange(len(y)), found)
     weights = np.zeros((len(terms), len(found)), np.float32)
     for column, i in enumerate(found):
-        at = [terms[w] for w in bags[i] if w in terms]
-        weights[at, column] = unit(np.array([1 + np.log(bags[i][w]) for w in bags[i] if w in terms]) * idf[at])
+        at = sorted(bags[i])
+        weights[at, column] = unit(np.array([1 + np.log(bags[i][t]) for t in at]) * idf[at])
     together = np.lexsort((weights.argmax(axis=0), y[found])) if found else np.zeros(0, np.int64)
     pick = np.array(found, np.int64)[together]
     prior = float((votes[rest] * y[rest]).sum() + 0.01) / float(votes[rest].sum() + 1)
-    names = np.array([r["id"] for r in rows], object)[pick] if len(rows) else np.zeros(0, object)
-    return Examples(terms, idf, weights[:, together], names, y[pick], votes[pick], prior)
+    names = np.array([str(r["id"]) for r in rows], object)
+    return Examples(terms, idf, weights[:, together], names[pick], y[pick], votes[pick], prior)
 
 
 def inverse_frequencies(docs: DataFrame, terms: dict[bytes, int], text_col: str) -> np.ndarray:
