@@ -129,8 +129,8 @@ def mark(nodes: list[Node]) -> list[int] | None:
 class Model:
     """Log-odds of content for each sign of a node, and log-probabilities of a child's label given its parent's.
 
-    Texts and elements have tables of their own: content often opens within
-    other elements, but a text seldom differs from its element.
+    Elements have a table of their own, since content opens within elements
+    that hold other parts too; a text seldom differs from its element.
     """
 
     signs: dict[str, float] = field(default_factory=dict)
@@ -143,9 +143,16 @@ class Model:
             named = 12.0 * (node.tag in ("article", "main") or not MAIN_WORDS.isdisjoint(node.words)) - 16.0 * names_other(node)
         return named + sum(self.signs.get(s, 0.0) for s in node.signs())
 
+    def tables(self, nodes: list[Node]) -> list[tuple[tuple[float, float], tuple[float, float]]]:
+        """Each node's table: content does not open within a part that is named as something else."""
+        named: list[bool] = []
+        for n in nodes:
+            named.append(names_other(n) or n.parent >= 0 and named[n.parent])
+        return [self.elements if n.text is None and not named[n.parent] else self.texts for n in nodes]
+
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Each node's probability of content, by messages up to the root and down again."""
-        tables = [self.elements if n.text is None else self.texts for n in nodes]
+        tables = self.tables(nodes)
         up = [[0.0, self.odds(n)] for n in nodes]
         sent = [(0.0, 0.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
