@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucher.functions.text import strip_ws
+from voucher.operators.components import connected_components
 
 # A catalogue-id reference: ASCII letters, colon, ASCII letters, colon, ASCII digits.
 REFERENCE_PATTERN = r"[A-Za-z]+:[A-Za-z]+:[0-9]+"
@@ -38,48 +39,22 @@ def related_item_links(catalogue: DataFrame) -> DataFrame:
     return resolved.select("specimen_id", "pos", "related_guid", "relation", F.coalesce("resolved", F.lit(False)).alias("resolved"))
 
 
-def record_edges(catalogue: DataFrame, links: DataFrame) -> DataFrame:
-    """Undirected edges (a, b) between distinct records joined by a resolved reference."""
-    targets = catalogue.where(F.col("guid").isNotNull()).select(F.col("guid").alias("related_guid"), F.col("specimen_id").alias("dst"))
-    directed = links.where("resolved").select(F.col("specimen_id").alias("src"), "related_guid").join(targets, "related_guid")
-    directed = directed.where(F.col("src") != F.col("dst")).select("src", "dst")
-    both = directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.dropDuplicates()
+def reference_edges(catalogue: DataFrame, links: DataFrame) -> DataFrame:
+    """Edges (a, b) between records and the referenced guids that they name or hold.
 
-
-def connected_groups(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components by min-label propagation with pointer jumping.
-
-    Each node starts labelled with itself; every round takes the smallest
-    label among its neighbours, then jumps labels to their own labels, which
-    halves path lengths.  Each round's labels are checkpointed (lineage cut,
-    safe to lose executors).  Stops when no label changes.
-    Output: node, label (the smallest node id of its component).
+    A guid is a node of its own, so one that many records share costs its
+    references plus its holders.  Records are marked "a" and guids "b", which
+    makes the smallest node of a component its smallest record id.
     """
-    nodes = edges.select(F.col("src").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_edges = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nbr"))
-        step = labels.join(via_edges.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", F.col("label"))).alias("label")
-        )
-        parents = step.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = step.join(parents, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("parent_label", F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    named = links.where("resolved").select("specimen_id", F.col("related_guid").alias("guid")).distinct()
+    holders = catalogue.select("specimen_id", "guid").join(named.select("guid").distinct(), "guid", "left_semi").select("specimen_id", "guid")
+    return named.union(holders).select(F.concat(F.lit("a"), "specimen_id").alias("a"), F.concat(F.lit("b"), "guid").alias("b"))
 
 
 def related_specimen_groups(catalogue: DataFrame, links: DataFrame) -> DataFrame:
     """Records in linked groups of two or more: group_id (smallest id) and group size."""
-    # Every round reads the edges; checkpoint them once so rounds do not redo
-    # the reference extraction and joins.
-    edges = record_edges(catalogue, links).checkpoint(eager=True)
-    labels = connected_groups(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("specimen_id"), F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
+    nodes = connected_components(reference_edges(catalogue, links)).where("node like 'a%'")
+    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    return nodes.join(sizes, "component").select(
+        F.expr("substring(node, 2)").alias("specimen_id"), F.expr("substring(component, 2)").alias("group_id"), "group_size"
     )

@@ -36,17 +36,26 @@ QUARANTINE_COLUMNS = ("export_file", "line_no", "collection_object_id", "reject_
 def file_winners(file_lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(winning records of one file's accepted lines, the file's rejected lines)."""
     prepared = prepare_lines(file_lines)
-    winners = upsert_winners(prepared, files).select(*CATALOGUE_COLUMNS)
+    winners = upsert_winners(prepared, files).select(*CATALOGUE_COLUMNS, "exported_at")
     rejects = rejected_lines(prepared).select(*LINE_KEY, F.col("raw_id").alias("collection_object_id"), "reject_reason")
     return winners, rejects
 
 
 def apply_winners(current: DataFrame | None, winners: DataFrame) -> DataFrame:
-    """Upsert: records of ``winners`` replace or join ``current``; others stay."""
+    """Upsert ``winners`` into ``current``; of two records of an id, the later in load order stays.
+
+    Load order is exported_at, export_file, line_no, so loading an older file
+    again changes nothing.  Tables without exported_at can't tell: there the
+    incoming record replaces the stored one.
+    """
     if current is None:
         return winners
-    kept = current.join(winners.select("specimen_id"), "specimen_id", "left_anti")
-    return kept.unionByName(winners)
+    if "exported_at" not in current.columns or "exported_at" not in winners.columns:
+        return current.join(winners.select("specimen_id"), "specimen_id", "left_anti").unionByName(winners)
+    both = current.unionByName(winners)
+    rest = [c for c in both.columns if c != "specimen_id"]
+    last = both.groupBy("specimen_id").agg(F.max_by(F.struct(*rest), F.struct("exported_at", "export_file", "line_no")).alias("w"))
+    return last.select("specimen_id", "w.*").select(both.columns)
 
 
 def merge_file(spark: SparkSession, root: str, export_file: str, file_lines: DataFrame, files: DataFrame) -> bool:
@@ -99,8 +108,8 @@ def load_export(
 ) -> int:
     """Load a batch of export files as one new catalogue version.
 
-    Winners of the batch replace or join the latest committed snapshot; ids
-    the batch lacks are kept; rejected lines go to each file's quarantine.
+    Winners of the batch join the latest committed snapshot or replace older
+    records there; ids the batch lacks are kept; rejected lines go to each file's quarantine.
     Loading the same files again yields identical records.  ``prepared`` may
     pass lines already checked by prepare_lines.  Returns the new version
     number.
@@ -109,8 +118,8 @@ def load_export(
     prepared = prepare_lines(lines) if prepared is None else prepared
     rejects = rejected_lines(prepared).select(*LINE_KEY, F.col("raw_id").alias("collection_object_id"), "reject_reason")
     store.write_quarantine(root, rejects)
-    winners = upsert_winners(prepared, files).select(*CATALOGUE_COLUMNS)
+    winners = upsert_winners(prepared, files).select(*CATALOGUE_COLUMNS, "exported_at")
     current = store.read_version(spark, root, version)
-    names = files_in_load_order(files)
+    names = [r[0] for r in lines.select("export_file").distinct().collect()]  # only what was read counts as merged
     store.write_version(spark, root, version + 1, apply_winners(current, winners), names)
     return version + 1
