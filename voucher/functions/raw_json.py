@@ -1,136 +1,71 @@
-"""Raw text of JSON values inside a cell, exactly as written.
+"""JSON list cells whose field values stay exactly as written.
 
-Spark's JSON reader re-serializes object, array and number values, which
-changes their spacing and number format.  For the rare list cells whose
-fields hold such values, this helper walks the cell with the standard
-library's decoder and slices each field's text straight out of the cell.
+Spark's JSON reader writes numbers, lists and objects anew when a text is
+asked for, which changes their spacing and number format.  For the rare
+cells that hold such values, ``quoted_values`` turns each of them into a
+JSON string of its own text first.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-_WS = " \t\n\r"
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from voucher.session import ship_to_workers
 
-def _decode(s: str, i: int):
+
+def _decode(s: str, i: int) -> tuple[object, int]:
     """(value, end) of the JSON value starting at s[i]."""
     return json.JSONDecoder().raw_decode(s, i)
 
 
 def _skip(s: str, i: int) -> int:
-    while i < len(s) and s[i] in _WS:
+    while s[i] in " \t\n\r":
         i += 1
     return i
 
 
-def _members(s: str, i: int):
-    """(key, raw text, decoded value) of each member of the object at s[i]."""
-    i = _skip(s, i + 1)
-    if s[i] == "}":
-        return
-    while True:
-        key, i = _decode(s, i)
-        i = _skip(s, i)
-        start = _skip(s, i + 1)
-        value, end = _decode(s, start)
-        yield key, start, end, value
-        i = _skip(s, end)
-        if s[i] == "}":
-            return
-        i = _skip(s, i + 1)
-
-
-def _items(s: str, i: int):
-    """(start, end, value) of each element of the array at s[i]."""
-    i = _skip(s, i + 1)
-    if s[i] == "]":
-        return
-    while True:
-        start = i
-        value, end = _decode(s, start)
-        yield start, end, value
+def _members(s: str, i: int) -> Iterator[tuple[str | None, int, int, object]]:
+    """(key, start, end, value) of each member of the object or array at s[i]; arrays have no keys."""
+    keyed, i = s[i] == "{", _skip(s, i + 1)
+    while s[i] not in "}]":
+        key = None
+        if keyed:
+            key, i = _decode(s, i)
+            i = _skip(s, _skip(s, i) + 1)
+        value, end = _decode(s, i)
+        yield key, i, end, value
         i = _skip(s, end)
-        if s[i] == "]":
-            return
-        i = _skip(s, i + 1)
+        if s[i] == ",":
+            i = _skip(s, i + 1)
 
 
-def _text(s: str, start: int, end: int, value):
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return value
-    return s[start:end]
+def quote_values(s: str, i: int = 0) -> str:
+    """The list (or single object) at s[i] with every non-string field value as a string of its text."""
+    i = _skip(s, i)
+    if s[i] == "[":
+        return "[" + ",".join(quote_values(s, a) if s[a] == "{" else s[a:b] for _, a, b, _ in _members(s, i)) + "]"
+    fields = []
+    for key, start, end, value in _members(s, i):
+        if key == "part_attributes" and isinstance(value, (dict, list)):
+            text = quote_values(s, start)
+        else:
+            text = s[start:end] if value is None or isinstance(value, str) else json.dumps(s[start:end])
+        fields.append(f"{json.dumps(key)}:{text}")
+    return "{" + ",".join(fields) + "}"
 
 
-def raw_elements(s: str, i: int = 0):
-    """Elements of a list (or a bare object as one element) as {key: raw text} dicts.
+def quoted_values(cell: Column) -> Column:
+    """``quote_values`` of valid JSON cells, in Arrow batches; null stays null."""
 
-    Each element comes with ``(start, end)`` offsets so nested lists can be
-    walked in turn.  Non-object elements yield None.
-    """
-    i = _skip(s, i)
-    spans = [(i, None, None)] if s[i] == "{" else list(_items(s, i))
-    out = []
-    for start, _, _ in spans:
-        if s[start] != "{":
-            out.append(None)
-            continue
-        fields = {}
-        for key, vs, ve, value in _members(s, start):
-            fields[key] = (_text(s, vs, ve, value), vs, value)
-        out.append(fields)
-    return out
-
-
-ATTRIBUTE_KEYS = ("attribute_type", "attribute_value", "attribute_remark", "attribute_date")
-PART_KEYS = ("partID", "part_name", "condition", "disposition", "part_remark", "part_barcode")
-
-
-def _field(fields: dict, key: str):
-    entry = fields.get(key)
-    return None if entry is None else entry[0]
-
-
-def line_elements(export_file, line_no, record_id, attributedetail, partdetail):
-    """Element rows of one line, every field as written (see element_rows)."""
-    rows = []
-    none_part = (None,) * len(PART_KEYS)
-    none_attr = (None,) * len(ATTRIBUTE_KEYS)
-    if attributedetail is not None:
-        for pos, e in enumerate(raw_elements(attributedetail)):
-            if e is not None:
-                rows.append((export_file, line_no, "attribute", -1, pos, record_id,
-                             *[_field(e, k) for k in ATTRIBUTE_KEYS], *none_part))
-    if partdetail is not None:
-        for part_pos, p in enumerate(raw_elements(partdetail)):
-            if p is None:
-                continue
-            rows.append((export_file, line_no, "part", part_pos, part_pos, record_id,
-                         *none_attr, *[_field(p, k) for k in PART_KEYS]))
-            nested = p.get("part_attributes")
-            if nested is not None and nested[2] is not None:
-                for pos, e in enumerate(raw_elements(partdetail, nested[1])):
-                    if e is not None:
-                        rows.append((export_file, line_no, "part_attribute", part_pos, pos, record_id,
-                                     *[_field(e, k) for k in ATTRIBUTE_KEYS], *none_part))
-    return rows
-
-
-def element_batches(batches, columns):
-    """mapInPandas body: element rows of every line in each Arrow batch."""
-    import pandas as pd
-
-    for pdf in batches:
-        rows = []
-        for r in pdf.itertuples(index=False):
-            rows.extend(line_elements(r.export_file, r.line_no, r.collection_object_id, r.attributedetail, r.partdetail))
-        yield pd.DataFrame(rows, columns=list(columns))
-
-
-def register_for_workers() -> None:
-    """Ship this module to Python workers by value, so they need no install."""
-    from voucher.session import ship_to_workers
-
-    ship_to_workers(__name__)
+    def convert(cells: pd.Series) -> pd.Series:
+        return cells.map(quote_values, na_action="ignore")
+
+    return F.pandas_udf(convert, "string")(cell)
+
+
+ship_to_workers(__name__)

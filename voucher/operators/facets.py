@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from voucher.functions.dates import utc_year
 from voucher.operators.ordering import ranked_counts, ranked_within
-from voucher.session import bounded_broadcast
 
 FACET_SIZE = 100_000
 VALUE_MIN_COUNT = 20
@@ -78,7 +77,7 @@ def collection_facet(catalogue: DataFrame, collections: DataFrame) -> DataFrame:
         catalogue.where(F.col("guid_prefix").isNotNull()).groupBy("guid_prefix")
         .agg(F.count(F.lit(1)).alias("n_records"))
     )
-    names = bounded_broadcast(collections.select("guid_prefix", "collection_name").dropDuplicates(["guid_prefix"]))
+    names = collections.select("guid_prefix", "collection_name").dropDuplicates(["guid_prefix"])
     ranked = ranked_counts(counts, "n_records", ["guid_prefix"])
     return ranked.join(names, "guid_prefix", "left").select("guid_prefix", "collection_name", "n_records", "rank")
 
@@ -121,7 +120,7 @@ def collection_summary(catalogue: DataFrame, collections: DataFrame) -> DataFram
         F.sum(_list_size("parts")).alias("n_parts"),
         F.count_if(F.col("decode_error").isNotNull()).alias("n_undecodable"),
     )
-    names = bounded_broadcast(
+    names = (
         collections.select("guid_prefix", "institution", "collection_name").dropDuplicates(["guid_prefix"])
     )
     return per_prefix.join(names, "guid_prefix", "left").select(

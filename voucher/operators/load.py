@@ -16,12 +16,11 @@ two columns and broadcast only under a proven row bound.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucher.functions.json_cells import KIND_ARRAY, KIND_OBJECT, as_list, with_json_cells
-from voucher.functions import raw_json
+from voucher.functions.json_cells import as_list, with_json_cells
+from voucher.functions.raw_json import quoted_values
 from voucher.functions.text import normalize_cell
 from voucher.operators.cleaning import COORD_OK, with_all_cells, with_began_ts, with_coordinates
 from voucher.operators.nested import (
@@ -33,7 +32,6 @@ from voucher.operators.nested import (
     typed_attributes,
     typed_parts,
 )
-from voucher.session import bounded_broadcast
 from voucher.sources.tables import CELL_COLUMNS, LINE_KEY
 
 EXTRA_CELLS = "extra_cells"
@@ -131,7 +129,7 @@ def file_order(files: DataFrame) -> DataFrame:
 
 def with_load_order(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Attach the file's exported_at to each line (small manifest broadcast)."""
-    return lines.join(bounded_broadcast(file_order(files)), "export_file", "left")
+    return lines.join(file_order(files), "export_file", "left")
 
 
 def _load_key() -> F.Column:
@@ -155,6 +153,32 @@ def upsert_winners(prepared: DataFrame, files: DataFrame) -> DataFrame:
     return won.select("specimen_id", *[F.col("w." + c).alias(c) for c in _CARRIED])
 
 
+# Field types in a list cell's variant schema that Spark's JSON reader would
+# re-serialize: numbers, booleans, mixed types and nested objects or lists
+# (a part's own part_attributes list excepted).
+_REWRITTEN_TYPES = r"(BIGINT|DECIMAL|DOUBLE|FLOAT|BOOLEAN|VARIANT|INT|SMALLINT|TINYINT)|: (OBJECT|ARRAY)<"
+
+
+def _as_written(c: str) -> F.Column:
+    """A list cell whose field values keep their written text when typed.
+
+    Only cells that hold numbers, booleans, objects or lists in a field are
+    sent to Python, alone; all others stay as they are.
+    """
+    schema = F.regexp_replace(F.schema_of_variant(F.col("v_" + c)), r"part_attributes: (ARRAY<OBJECT<|OBJECT<)", "")
+    return F.coalesce(quoted_values(F.when(schema.rlike(_REWRITTEN_TYPES), F.col(c))), F.col(c))
+
+
+def accepted_versions(prepared: DataFrame, files: DataFrame) -> DataFrame:
+    """Every accepted line once, with its load order, arrival, name and typed attributes."""
+    arrived = files.select("export_file", "exported_at", "received_at").dropDuplicates(["export_file"])
+    lines = accepted_lines(prepared).dropDuplicates(list(LINE_KEY)).join(arrived, "export_file")
+    return lines.select(
+        F.col("raw_id").alias("specimen_id"), _load_key().alias("load_key"), "received_at", "scientific_name",
+        typed_attributes(_as_written("attributedetail")).alias("attributes"),
+    )
+
+
 def with_typed_lists(catalogue: DataFrame) -> DataFrame:
     """Add typed attributes / parts arrays and decode_error to catalogue records."""
     ad_v, pd_v = F.col("v_attributedetail"), F.col("v_partdetail")
@@ -162,15 +186,20 @@ def with_typed_lists(catalogue: DataFrame) -> DataFrame:
     kinds = {c: F.col(_kind(c)) for c in RESULT_TEXT_FIELDS + ("attributedetail", "partdetail")}
     return catalogue.select(
         "*",
-        typed_attributes(F.col("attributedetail")).alias("attributes"),
-        typed_parts(F.col("partdetail")).alias("parts"),
+        typed_attributes(_as_written("attributedetail")).alias("attributes"),
+        typed_parts(_as_written("partdetail")).alias("parts"),
         decode_failure_path(text, kinds, ad_v, pd_v).alias("decode_error"),
     )
 
 
 def build_catalogue(raw_lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The full catalogue: contract columns plus typed lists and decode_error."""
-    return with_typed_lists(upsert_winners(prepare_lines(raw_lines), files))
+    """The full catalogue: its stored columns plus typed lists and decode_error."""
+    return catalogue_of(prepare_lines(raw_lines), files)
+
+
+def catalogue_of(prepared: DataFrame, files: DataFrame) -> DataFrame:
+    """The catalogue of ``build_catalogue`` from lines already checked."""
+    return with_typed_lists(upsert_winners(prepared, files))
 
 
 def catalogue_table(catalogue: DataFrame) -> DataFrame:
@@ -193,52 +222,15 @@ def upsert_versions(prepared: DataFrame, files: DataFrame) -> DataFrame:
     return won.select("specimen_id", "w.export_file", "w.line_no", "n_versions")
 
 
-# Field types in a list cell's variant schema that Spark's JSON reader would
-# re-serialize: numbers, booleans, mixed types and nested objects or lists
-# (a part's own part_attributes list excepted).
-_REWRITTEN_TYPES = r"(BIGINT|DECIMAL|DOUBLE|FLOAT|BOOLEAN|VARIANT|INT|SMALLINT|TINYINT)|: (OBJECT|ARRAY)<"
-
-
-def _needs_raw_text(v: F.Column) -> F.Column:
-    schema = F.regexp_replace(F.schema_of_variant(v), r"part_attributes: (ARRAY<OBJECT<|OBJECT<)", "")
-    return F.coalesce(schema.rlike(_REWRITTEN_TYPES), F.lit(False))
-
-
-ELEMENT_COLUMNS = (
-    "export_file", "line_no", "source_list", "part_pos", "pos", "collection_object_id", "attribute_type",
-    "attribute_value", "attribute_remark", "attribute_date", "part_id", "part_name", "condition", "disposition",
-    "part_remark", "part_barcode",
-)
-_ELEMENT_SCHEMA = ", ".join(
-    f"{c} {'bigint' if c == 'line_no' else 'int' if c in ('part_pos', 'pos') else 'string'}" for c in ELEMENT_COLUMNS
-)
-
-
 def typed_elements(prepared: DataFrame) -> DataFrame:
     """One row per attribute, part and part attribute of each accepted line.
 
-    Field values are text as written in the cell.  Lines whose list fields
-    hold only strings and nulls are typed by Spark's JSON reader; the rare
-    lines holding numbers, booleans, objects or lists in a field go through
-    a small Arrow-batched helper that slices the values out of the cell, so
-    their spacing and number format stay as written.
+    Field values are text as written in the cell, as in the catalogue.
     """
-    acc = accepted_lines(prepared).dropDuplicates(list(LINE_KEY)).select(
+    accepted = accepted_lines(prepared).dropDuplicates(list(LINE_KEY)).select(
         *LINE_KEY,
         F.col("raw_id").alias("collection_object_id"),
-        "attributedetail", "partdetail", _kind("attributedetail"), _kind("partdetail"),
-        (_needs_raw_text(F.col("v_attributedetail")) | _needs_raw_text(F.col("v_partdetail"))).alias("needs_raw"),
-    )
-    # Both branches read the checked lines; keep them so the checks run once.
-    # A lost executor only recomputes its own cached partitions.
-    acc = acc.persist(StorageLevel.MEMORY_AND_DISK)
-    plain = acc.where(~F.col("needs_raw")).select(
-        *LINE_KEY, "collection_object_id",
-        F.when(F.col(_kind("attributedetail")).isin(KIND_OBJECT, KIND_ARRAY), typed_attributes(F.col("attributedetail"))).alias("attributes"),
-        F.when(F.col(_kind("partdetail")).isin(KIND_OBJECT, KIND_ARRAY), typed_parts(F.col("partdetail"))).alias("parts"),
+        typed_attributes(_as_written("attributedetail")).alias("attributes"),
+        typed_parts(_as_written("partdetail")).alias("parts"),
     )
-    raw = acc.where(F.col("needs_raw")).select(*LINE_KEY, "collection_object_id", "attributedetail", "partdetail")
-    raw_json.register_for_workers()
-    columns = ELEMENT_COLUMNS
-    written = raw.mapInPandas(lambda batches: raw_json.element_batches(batches, columns), _ELEMENT_SCHEMA)
-    return element_rows(plain).unionByName(written)
+    return element_rows(accepted)

@@ -189,32 +189,20 @@ def element_rows(accepted: DataFrame) -> DataFrame:
     part_pos, pos, collection_object_id, the four attribute fields, part_id,
     part_name, condition, disposition, part_remark, part_barcode.
     """
-    null = F.lit(None).cast("string")
-    key = ["export_file", "line_no", "collection_object_id"]
-
-    def attr_cols(e: Column) -> list[Column]:
-        return [e[f].alias(f) for f in ATTRIBUTE_FIELDS]
-
-    def no_part() -> list[Column]:
-        return [null.alias(n) for n in ("part_id", "part_name", "condition", "disposition", "part_remark", "part_barcode")]
-
-    def no_attr() -> list[Column]:
-        return [null.alias(f) for f in ATTRIBUTE_FIELDS]
-
-    attrs = accepted.select(*key, F.posexplode("attributes").alias("pos", "e")).select(
-        *key, F.lit("attribute").alias("source_list"), F.lit(-1).alias("part_pos"), F.col("pos").cast("int").alias("pos"),
-        *attr_cols(F.col("e")), *no_part(),
-    )
-    parts = accepted.select(*key, F.posexplode("parts").alias("part_pos", "p"))
-    part_rows = parts.select(
-        *key, F.lit("part").alias("source_list"), F.col("part_pos").cast("int").alias("part_pos"),
-        F.col("part_pos").cast("int").alias("pos"), *no_attr(),
-        F.col("p.partID").alias("part_id"), *[F.col("p." + f).alias(f) for f in PART_FIELDS[1:]],
-    )
-    part_attr_rows = parts.select(*key, "part_pos", F.posexplode("p.part_attributes").alias("pos", "e")).select(
-        *key, F.lit("part_attribute").alias("source_list"), F.col("part_pos").cast("int").alias("part_pos"),
-        F.col("pos").cast("int").alias("pos"), *attr_cols(F.col("e")), *no_part(),
-    )
-    cols = ["export_file", "line_no", "source_list", "part_pos", "pos", "collection_object_id", *ATTRIBUTE_FIELDS,
-            "part_id", "part_name", "condition", "disposition", "part_remark", "part_barcode"]
-    return attrs.select(cols).unionByName(part_rows.select(cols)).unionByName(part_attr_rows.select(cols))
+    keys = ["export_file", "line_no", "collection_object_id"]
+    part_fields = {("part_id" if f == "partID" else f): f for f in PART_FIELDS}
+
+    def row(source: str, part_pos: Column, pos: Column, attribute: Column | None = None, part: Column | None = None) -> Column:
+        null = F.lit(None).cast("string")
+        return F.struct(
+            F.lit(source).alias("source_list"), part_pos.cast("int").alias("part_pos"), pos.cast("int").alias("pos"),
+            *[(null if attribute is None else attribute[f]).alias(f) for f in ATTRIBUTE_FIELDS],
+            *[(null if part is None else part[f]).alias(name) for name, f in part_fields.items()],
+        )
+
+    own = F.transform("attributes", lambda e, i: row("attribute", F.lit(-1), i, attribute=e))
+    parts = F.transform("parts", lambda p, i: row("part", i, i, part=p))
+    nested = F.flatten(F.transform("parts", lambda p, i: F.coalesce(
+        F.transform(p["part_attributes"], lambda e, j: row("part_attribute", i, j, attribute=e)), F.array())))
+    rows = accepted.select(*keys, F.explode(F.array(own, parts, nested)).alias("rows")).select(*keys, F.inline("rows"))
+    return rows.select("export_file", "line_no", "source_list", "part_pos", "pos", "collection_object_id", *ATTRIBUTE_FIELDS, *part_fields)

@@ -63,3 +63,33 @@ def ranked_within(
     """
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return counts.select("*", F.row_number().over(w).cast("int").alias(rank_col)).where(F.col(rank_col) <= limit)
+
+
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, running: str = "running", total: str = "total"
+) -> DataFrame:
+    """Add the sum of ``amount`` up to and with each row of its group, and the group's whole sum.
+
+    Rows are range-partitioned by group and order, so a very large group
+    spreads over many tasks; the partitions' own sums (one row per group and
+    partition) carry the totals from one to the next.  Rows that tie in
+    ``order`` are taken in any order; keys must not be null.
+    """
+    parted = rows.withColumn("__n", amount).repartitionByRange(*keys, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    group = Window.partitionBy(*keys)
+    sums = parted.groupBy("__part", *keys).agg(F.sum("__n").alias("__sum")).select(
+        "__part", *keys, F.sum("__sum").over(group).alias(total),
+        F.coalesce(F.sum("__sum").over(group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+    )
+    here = Window.partitionBy("__part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = parted.select("*", F.sum("__n").over(here).alias("__here")).join(sums, ["__part", *keys])
+    return summed.withColumn(running, F.col("__before") + F.col("__here")).select(*rows.columns, running, total)
+
+
+def discrete_percentiles(values: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """Per group and named percentage, the smallest value with at least that share of values at or below it."""
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = with_running_total(counts, keys, [value], F.col("n"))
+    return ranked.groupBy(*keys).agg(
+        *[F.min(F.when(F.col("running") * 100 >= F.col("total") * p, F.col(value))).alias(name) for name, p in percents.items()]
+    )

@@ -8,6 +8,7 @@ order with a distributed top-k.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -206,3 +207,32 @@ def combined_filter(
     if georeferenced:
         cond = cond & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     return catalogue.where(cond)
+
+
+def ranked_text_search(catalogue: DataFrame, text: str, limit: int = PAGE_SIZE) -> DataFrame:
+    """The records that best match the words of ``text`` anywhere in their names, links and attribute values.
+
+    Rare words count more, repeated ones ever less, and words in long records
+    less than in short ones (BM25 with k1 = 1.2 and b = 0.75).
+    """
+    query = list(dict.fromkeys(python_words(text)))
+    values = F.concat(
+        F.array("scientific_name", "relatedcatalogeditems"),
+        *[F.coalesce(c, F.array().cast("array<string>")) for c in (
+            F.col("attributes.attribute_value"),
+            F.flatten(F.transform("parts", lambda p: F.coalesce(p["part_attributes"]["attribute_value"], F.array().cast("array<string>")))),
+        )],
+    )
+    found = catalogue.select("specimen_id", "guid", F.flatten(F.transform(F.array_compact(values), words)).alias("words")).select(
+        "specimen_id", "guid", F.size("words").alias("length"),
+        *[F.size(F.filter("words", lambda x: x == w)).alias(f"f{i}") for i, w in enumerate(query)],
+    )
+    stats = found.agg(F.count(F.lit(1)), F.avg("length"), *[F.count_if(F.col(f"f{i}") > 0) for i in range(len(query))]).first()
+    n, mean, *having = stats
+    score = F.lit(0.0)
+    for i, k in enumerate(having):
+        f = F.col(f"f{i}")
+        score = score + F.when(f > 0, math.log(1 + (n - k + 0.5) / (k + 0.5)) * f / (f + 1.2 * (0.25 + 0.75 * F.col("length") / (mean or 1.0)))).otherwise(0.0)
+    hits = found.where(sum((F.col(f"f{i}") for i in range(len(query))), F.lit(0)) > 0)
+    scored = hits.select("specimen_id", "guid", F.round(score, 6).alias("score"))
+    return top_ranked(scored, [F.col("score").desc(), *guid_order()], limit).select("rank", "specimen_id", "guid", "score")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voucher.operators.load import build_catalogue, prepare_lines
+from voucher.operators.load import catalogue_of, prepare_lines
 from voucher.session import new_work_dir, spread, tune, work_root
 from voucher.sources import tables
 
@@ -63,7 +63,5 @@ def catalogue(spark: SparkSession, root: str) -> DataFrame:
     """The current catalogue built from every delivered export line."""
     return _memo(
         start(spark), root, "catalogue",
-        lambda: build_catalogue(raw_lines(spark, root), tables.export_files(spark, root)).drop(
-            "v_attributedetail", "v_partdetail"
-        ),
+        lambda: catalogue_of(prepared(spark, root), tables.export_files(spark, root)).drop("v_attributedetail", "v_partdetail"),
     )

@@ -10,7 +10,6 @@ from voucher.operators import audits, links, requests, sketches
 from voucher.operators.cleaning import distinct_lines, normalize_cells
 from voucher.operators.load import CATALOGUE_COLUMNS, rejected_lines, upsert_winners
 from voucher.plans.common import catalogue, prepared, raw_lines, start
-from voucher.session import bounded_broadcast
 from voucher.sources import tables
 from voucher.sources.tables import LINE_KEY
 
@@ -45,7 +44,7 @@ def late_export_files(spark: SparkSession, root: str) -> DataFrame:
 def catalogue_as_of(spark: SparkSession, root: str, as_of: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """The catalogue rebuilt from files exported strictly before ``as_of``."""
     files = tables.export_files(start(spark), root).where(F.col("exported_at") < utc_instant(as_of))
-    kept = bounded_broadcast(files.select("export_file").distinct())
+    kept = files.select("export_file").distinct()
     lines = prepared(spark, root).join(kept, "export_file", "left_semi")
     return upsert_winners(lines, files).select(*CATALOGUE_COLUMNS)
 

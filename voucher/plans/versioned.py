@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from voucher.operators import merge
 from voucher.operators.load import CATALOGUE_COLUMNS
-from voucher.plans.common import prepared, raw_lines, start
+from voucher.plans.common import catalogue, prepared, raw_lines, start
 from voucher.session import new_work_dir
 from voucher.sources import catalogue_store as store
-from voucher.sources import tables
+from voucher.sources import documents, tables
 
 
 def load_specimen_export(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -56,9 +56,8 @@ def catalogue_changes(spark: SparkSession, root: str) -> DataFrame:
     return merge.catalogue_changes(prepared(spark, root), tables.export_files(spark, root))
 
 
-def export_search_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Each catalogue record as the JSON document a search index receives."""
-    from voucher.plans.common import catalogue
-    from voucher.sources.documents import search_documents
-
-    return search_documents(catalogue(spark, root))
+def export_search_documents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write each catalogue record as the JSON document a search index receives, to a new folder; returns them."""
+    found = documents.search_documents(catalogue(spark, root))
+    documents.write_documents(found, out_dir or new_work_dir(spark, "documents"))
+    return found

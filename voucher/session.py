@@ -1,4 +1,4 @@
-"""Session-level helpers: work folders and size-checked broadcasts."""
+"""Session-level helpers: work folders and settings."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Row bound under which a small dimension side is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -36,17 +32,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), "voucher", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven below ``max_rows``.
-
-    The count runs on the (small, already projected) side only.  Above the
-    bound the frame is returned as is and the join shuffles both sides; AQE
-    still turns it into a broadcast join at run time if it proves small.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Repartition a scan that yields fewer splits than the cluster has cores.
 

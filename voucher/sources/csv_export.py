@@ -1,13 +1,11 @@
 """Reading delivered CSV export files as raw text lines.
 
-Each file has its own header, in any column order.  Files are read without
-a header as positional text columns (quoted multi-line cells, doubled-quote
-escaping, no trimming, empty quoted cells kept as ""), one task per file
-since a multi-line CSV cannot be split.  The first record of a file is its
-header; every later record is mapped by that header's names, surplus cells
-after the last header column are kept, joined by commas, as
-``trailing_cells``, and the record's position after the header is its
-``line_no``.
+Each file has its own header, in any column order.  Spark's CSV reader finds
+the records (quoted cells may hold line breaks) and hands over each record's
+own text, whatever its width; its cells are then split and mapped to the
+file's header by position.  No cell, column or repeated name is lost: cells
+under names that the catalogue does not declare come in ``other_cells``, and
+cells after the last header column in ``trailing_cells``.
 """
 
 from __future__ import annotations
@@ -15,56 +13,66 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from voucher.functions.csv_text import BYTE_ORDER_MARK, cell_of, named_cells, record_cells
 from voucher.sources.tables import CELL_COLUMNS
 
-# Widest record accepted: header columns plus surplus cells.
-MAX_CELLS = 64
+FILE_NAME = r"([^/]+)$"
 
 
 def read_export_csv(
-    spark: SparkSession, paths: Sequence[str] | str, max_cells: int = MAX_CELLS, line_number_column: str | None = None
+    spark: SparkSession, paths: Sequence[str] | str, line_number_column: str | None = None, file_name: str = FILE_NAME
 ) -> DataFrame:
-    """Raw export lines of CSV files: export_file, line_no, the cells, trailing_cells.
+    """Raw export lines of CSV files: export_file, line_no, the cells, trailing_cells, other_cells.
 
     ``line_number_column`` names a header column some exporters add to
     number their data lines; when a file has it, line_no comes from it (so a
     re-sent copy of a line keeps its number), otherwise from the position.
+    ``file_name`` is a pattern whose group is the export's name in its path.
+    ``other_cells`` lists (column_no, column_name, value) of all columns that
+    have no column of their own here: unknown, blank and earlier repeated
+    names.
+
+    A file is read by one task, as quoted line breaks keep it from being
+    split, but its records are not gathered anywhere.
     """
-    schema = StructType([StructField(f"c{i}", StringType()) for i in range(max_cells)])
+    # With one column expected, every wider record counts as irregular and
+    # Spark keeps its text; only one-cell records arrive as a value.
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema("only string, record string")
         .options(header=False, multiLine=True, escape='"', quote='"', encoding="UTF-8", mode="PERMISSIVE",
-                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue=None, emptyValue="")
+                 columnNameOfCorruptRecord="record", maxColumns=1_000_000, emptyValue="",
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(list(paths) if not isinstance(paths, str) else paths)
-        .select("*", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("seq"))
+        .select("only", "record", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("seq"))
     )
-    cells = F.array(*[F.col(f"c{i}") for i in range(max_cells)])
-    # Records of one file are read in order by one task, so seq orders them.
-    numbered = raw.select(
-        "path", cells.alias("cells"),
-        (F.row_number().over(Window.partitionBy("path").orderBy("seq")) - 1).alias("line_no"),
+    cells = F.when(F.col("record").isNull(), F.array("only")).otherwise(record_cells(F.regexp_replace("record", "^" + BYTE_ORDER_MARK, "")))
+    # One task reads a file's records in order, so they are numbered without a gap.
+    first = raw.groupBy("path").agg(F.min("seq").alias("first"), F.min_by(F.struct("only", "record"), "seq").alias("h"))
+    headers = first.select("path", "first", "h.*").select("path", "first", cells.alias("header"))
+    lines = raw.join(headers, "path").where("seq > first").select(
+        "path", (F.col("seq") - F.col("first")).alias("line_no"), "header", cells.alias("cells")
     )
-    headers = numbered.where(F.col("line_no") == 0).select(
-        "path", F.filter(F.col("cells"), lambda c: c.isNotNull()).alias("header")
+    lines = lines.select("path", "line_no", "header", "cells", named_cells(F.col("header"), F.col("cells")).alias("named"))
+    n_head, n_cells = F.size("header"), F.size("cells")
+    surplus = F.slice("cells", n_head + 1, F.greatest(n_cells - n_head, F.lit(0)))
+    own = [*CELL_COLUMNS, *([line_number_column] if line_number_column else [])]
+    names = F.col("named.column_name")
+    others = F.filter(
+        F.col("named"),
+        lambda c: ~c["column_name"].isin(own) | F.array_contains(F.slice(names, c["column_no"] + 1, n_head), c["column_name"]),
     )
-    lines = numbered.where(F.col("line_no") > 0).join(F.broadcast(headers), "path")
-    n_head = F.size("header")
-    by_name = F.map_from_arrays(F.col("header"), F.slice(F.col("cells"), 1, n_head))
-    last_filled = F.array_max(F.transform(F.col("cells"), lambda c, i: F.when(c.isNotNull(), i + 1)))
-    surplus = F.slice(F.col("cells"), n_head + 1, F.greatest(F.coalesce(last_filled, F.lit(0)) - n_head, F.lit(0)))
-    line_no = F.col("line_no").cast("bigint")
+    line_no = F.col("line_no")
     if line_number_column is not None:
-        given = by_name.getItem(line_number_column)
-        line_no = F.coalesce(given.try_cast("bigint"), line_no)
+        line_no = F.coalesce(cell_of(F.col("named"), line_number_column).try_cast("bigint"), line_no)
     return lines.select(
-        F.element_at(F.split("path", "/"), -1).alias("export_file"),
+        F.regexp_extract("path", file_name, 1).alias("export_file"),
         line_no.alias("line_no"),
-        *[by_name.getItem(c).alias(c) for c in CELL_COLUMNS],
-        F.when(F.size(surplus) > 0, F.array_join(surplus, ",", "")).alias("trailing_cells"),
+        *[cell_of(F.col("named"), c).alias(c) for c in CELL_COLUMNS],
+        F.when(n_cells > n_head, F.array_join(surplus, ",", "")).alias("trailing_cells"),
+        others.alias("other_cells"),
     )
 
 

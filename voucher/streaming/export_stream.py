@@ -33,7 +33,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from voucher.operators.load import CATALOGUE_COLUMNS, prepare_lines
 from voucher.operators.nested import typed_attributes
 from voucher.operators.ordering import ranked_counts
-from voucher.session import bounded_broadcast, ship_to_workers, tune
+from voucher.session import ship_to_workers, tune
 from voucher.sources import catalogue_store as store
 from voucher.sources.tables import LINE_KEY
 
@@ -126,7 +126,7 @@ def run_export_stream(
     tune(spark)
     paths = _paths(root)
     schema = spark.read.parquet(lines_dir).schema
-    manifest = bounded_broadcast(files.select("export_file", "exported_at").dropDuplicates(["export_file"]))
+    manifest = files.select("export_file", "exported_at").dropDuplicates(["export_file"])
 
     def source() -> DataFrame:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_dir)
