@@ -31,8 +31,7 @@ def normalize_cell(c: Column) -> Column:
     """Null or empty cell -> null; any other cell loses surrounding white space.
 
     The emptiness test comes before the strip, so a cell of blanks becomes
-    the empty string rather than null.  Applying it twice equals applying it
-    once.
+    the empty string rather than null.
     """
     return F.when(c.isNull() | (c == F.lit("")), F.lit(None).cast("string")).otherwise(strip_ws(c))
 

@@ -1,9 +1,9 @@
 """Merging export files into a versioned catalogue, one commit per file.
 
-``merge_file`` applies one delivered file to the latest committed snapshot:
-each accepted line inserts or wholly replaces the record of its raw id (the
-file's last line per id wins), ids the file lacks are kept, rejected lines
-change nothing and go to the quarantine.  A file already named in the
+``merge_file`` commits the records of one delivered file: each accepted line
+inserts or wholly replaces the record of its raw id (the file's last line per
+id wins), ids the file lacks are kept, rejected lines change nothing and go to
+the quarantine.  A commit writes the file's own records, not the catalogue.  A file already named in the
 commit log is skipped, so merging twice changes nothing, and an interrupted
 merge leaves no commit, so the next run simply redoes that file.
 
@@ -30,12 +30,12 @@ from voucher.operators.load import (
 from voucher.sources import catalogue_store as store
 from voucher.sources.tables import LINE_KEY
 
-QUARANTINE_COLUMNS = ("export_file", "line_no", "collection_object_id", "reject_reason")
+# Commits of changed records between two that write the whole table.
+MERGE_AFTER = 20
 
 
-def file_winners(file_lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(winning records of one file's accepted lines, the file's rejected lines)."""
-    prepared = prepare_lines(file_lines)
+def winners_and_rejects(prepared: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(winning records of the accepted lines, the rejected lines)."""
     winners = upsert_winners(prepared, files).select(*CATALOGUE_COLUMNS, "exported_at")
     rejects = rejected_lines(prepared).select(*LINE_KEY, F.col("raw_id").alias("collection_object_id"), "reject_reason")
     return winners, rejects
@@ -52,21 +52,29 @@ def apply_winners(current: DataFrame | None, winners: DataFrame) -> DataFrame:
         return winners
     if "exported_at" not in current.columns or "exported_at" not in winners.columns:
         return current.join(winners.select("specimen_id"), "specimen_id", "left_anti").unionByName(winners)
-    both = current.unionByName(winners)
-    rest = [c for c in both.columns if c != "specimen_id"]
-    last = both.groupBy("specimen_id").agg(F.max_by(F.struct(*rest), F.struct("exported_at", "export_file", "line_no")).alias("w"))
-    return last.select("specimen_id", "w.*").select(both.columns)
+    return store.latest_records(current.unionByName(winners))
 
 
-def merge_file(spark: SparkSession, root: str, export_file: str, file_lines: DataFrame, files: DataFrame) -> bool:
-    """Merge one export file as one commit; False when it was merged before."""
+def _commit(spark: SparkSession, root: str, version: int, prepared: DataFrame, files: DataFrame, names: list[str]) -> None:
+    """Commit the records of checked lines on top of ``version``.
+
+    Only these records are written.  After ``MERGE_AFTER`` such commits one
+    writes the whole table, so readers combine a bounded number of folders.
+    """
+    winners, rejects = winners_and_rejects(prepared, files)
+    parts = len(store.version_parts(spark, root, version))
+    adds = 0 < parts < MERGE_AFTER
+    if not adds:
+        winners = apply_winners(store.read_version(spark, root, version), winners)
+    store.write_version(spark, root, version + 1, winners, names, rejects, adds)
+
+
+def merge_file(spark: SparkSession, root: str, export_file: str, prepared: DataFrame, files: DataFrame) -> bool:
+    """Merge one file's checked lines as one commit; False when it was merged before."""
     version, merged = store.committed_state(spark, root)
     if export_file in merged:
         return False
-    winners, rejects = file_winners(file_lines, files)
-    store.write_quarantine(root, rejects)
-    current = store.read_version(spark, root, version)
-    store.write_version(spark, root, version + 1, apply_winners(current, winners), [export_file])
+    _commit(spark, root, version, prepared, files, [export_file])
     return True
 
 
@@ -76,13 +84,13 @@ def files_in_load_order(files: DataFrame) -> list[str]:
     return [r.export_file for r in ordered.collect()]
 
 
-def merge_all(spark: SparkSession, root: str, lines: DataFrame, files: DataFrame, stop_after: int | None = None) -> int:
-    """Merge every file not yet committed, in load order; returns files merged now."""
+def merge_all(spark: SparkSession, root: str, prepared: DataFrame, files: DataFrame, stop_after: int | None = None) -> int:
+    """Merge the checked lines of every file not yet committed, in load order; returns files merged now."""
     done = 0
     for name in files_in_load_order(files):
         if stop_after is not None and done >= stop_after:
             break
-        if merge_file(spark, root, name, lines.where(F.col("export_file") == F.lit(name)), files):
+        if merge_file(spark, root, name, prepared.where(F.col("export_file") == F.lit(name)), files):
             done += 1
     return done
 
@@ -109,17 +117,13 @@ def load_export(
     """Load a batch of export files as one new catalogue version.
 
     Winners of the batch join the latest committed snapshot or replace older
-    records there; ids the batch lacks are kept; rejected lines go to each file's quarantine.
+    records there; ids the batch lacks are kept; rejected lines go to the quarantine.
     Loading the same files again yields identical records.  ``prepared`` may
     pass lines already checked by prepare_lines.  Returns the new version
     number.
     """
     version, _ = store.committed_state(spark, root)
     prepared = prepare_lines(lines) if prepared is None else prepared
-    rejects = rejected_lines(prepared).select(*LINE_KEY, F.col("raw_id").alias("collection_object_id"), "reject_reason")
-    store.write_quarantine(root, rejects)
-    winners = upsert_winners(prepared, files).select(*CATALOGUE_COLUMNS, "exported_at")
-    current = store.read_version(spark, root, version)
     names = [r[0] for r in lines.select("export_file").distinct().collect()]  # only what was read counts as merged
-    store.write_version(spark, root, version + 1, apply_winners(current, winners), names)
+    _commit(spark, root, version, prepared, files, names)
     return version + 1

@@ -2,53 +2,62 @@
 
 Layout under one root folder (shared storage on a cluster):
 
-* ``versions/v000001/`` ... -- each a complete catalogue snapshot;
-* ``commits/`` -- a JSON commit log, one small record per committed version
-  naming the export files it merged.  A version is visible only once its
-  commit record exists, so readers never see a half-written snapshot and a
-  writer that dies mid-way leaves nothing visible;
-* ``quarantine/export_file=<file>/`` -- rejected lines of each loaded
-  file, rewritten whole on every attempt so restarts never duplicate rows.
-
-A single writer is assumed, as for any plain-Parquet table.
+* ``versions/<attempt>/`` ... -- the rows a commit brings: a whole table, or
+  records that add to the versions before it;
+* ``quarantine/<attempt>/`` -- the lines that the same load refused;
+* ``commits/`` -- a JSON commit log, one small record per version naming its
+  folders and the export files it merged.
+
+Each attempt writes new folders, and only a commit record makes them count:
+readers never see half a load, nothing is ever overwritten, and a writer that
+dies leaves nothing visible.  A single writer is assumed, as for any
+plain-Parquet table.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = StructType([
-    StructField("version", LongType()),
-    StructField("files", ArrayType(StringType())),
-])
+from voucher.sources.tables import LINE_KEY
 
-
-def _versions(root: str) -> str:
-    return os.path.join(root, "versions")
+COMMIT_SCHEMA = "version long, files array<string>, folder string, adds boolean, has_rejects boolean"
+LOAD_ORDER = ("exported_at", *LINE_KEY)
 
 
 def _commits(root: str) -> str:
     return os.path.join(root, "commits")
 
 
-def version_path(root: str, version: int) -> str:
-    return os.path.join(_versions(root), f"v{version:06d}")
+def new_folder(version: int) -> str:
+    """A folder name for one attempt at a version."""
+    return f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+
+
+def version_path(root: str, folder: str) -> str:
+    return os.path.join(root, "versions", folder)
+
 
+def quarantine_path(root: str, folder: str) -> str:
+    return os.path.join(root, "quarantine", folder)
 
-def quarantine_path(root: str) -> str:
-    return os.path.join(root, "quarantine")
+
+def path_not_found(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def commit_log(spark: SparkSession, root: str) -> DataFrame:
-    """Committed versions and the files each merged (empty when none)."""
+    """Committed versions and the files each merged (empty when there is no store yet)."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(_commits(root))
-    except AnalysisException:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
+    except AnalysisException as e:
+        if path_not_found(e):
+            return spark.createDataFrame([], COMMIT_SCHEMA)
+        raise
 
 
 def committed_state(spark: SparkSession, root: str) -> tuple[int, set[str]]:
@@ -62,40 +71,54 @@ def committed_state(spark: SparkSession, root: str) -> tuple[int, set[str]]:
     return version, files
 
 
-def read_version(spark: SparkSession, root: str, version: int, schema: StructType | None = None) -> DataFrame | None:
-    if version <= 0:
+def latest_records(records: DataFrame) -> DataFrame:
+    """Of each specimen_id the record that is last in load order."""
+    rest = [c for c in records.columns if c != "specimen_id"]
+    last = records.groupBy("specimen_id").agg(F.max_by(F.struct(*rest), F.struct(*LOAD_ORDER)).alias("w"))
+    return last.select("specimen_id", "w.*").select(records.columns)
+
+
+def version_parts(spark: SparkSession, root: str, version: int) -> list[Row]:
+    """The commits that make up a version: back to the last one that holds a whole table."""
+    parts: list[Row] = []
+    by_version = {r.version: r for r in commit_log(spark, root).where(F.col("version") <= version).orderBy("folder").collect()}
+    for v in sorted(by_version, reverse=True):
+        parts.append(by_version[v])
+        if not by_version[v].adds:
+            break
+    return parts
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    parts = version_parts(spark, root, version)
+    if not parts:
         return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(root, version))
+    rows = spark.read.parquet(*[version_path(root, r.folder) for r in parts])
+    return rows if len(parts) == 1 else latest_records(rows)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed catalogue snapshot, or None for an empty store."""
+    """The latest committed catalogue, or None for an empty store."""
     version, _ = committed_state(spark, root)
     return read_version(spark, root, version)
 
 
-def write_version(spark: SparkSession, root: str, version: int, catalogue: DataFrame, files: list[str]) -> None:
-    """Write a snapshot, then its commit record; only the record makes it visible."""
-    catalogue.write.mode("overwrite").parquet(version_path(root, version))
-    record = spark.createDataFrame([(version, files)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(_commits(root))
-
-
-def write_quarantine(root: str, rejects: DataFrame) -> None:
-    """Replace the quarantine of every export file present in ``rejects``.
+def write_version(
+    spark: SparkSession, root: str, version: int, rows: DataFrame, files: list[str], rejects: DataFrame | None = None, adds: bool = False
+) -> None:
+    """Write a version's rows and refused lines, then the commit record that makes them visible.
 
-    The quarantine is partitioned by export_file and written with dynamic
-    partition overwrite, so rerunning a file replaces only that file's rows.
+    With ``adds`` the rows are records that join those of the version before.
     """
-    (
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_file").parquet(quarantine_path(root))
-    )
+    folder = new_folder(version)
+    rows.write.parquet(version_path(root, folder))
+    if rejects is not None:
+        rejects.write.parquet(quarantine_path(root, folder))
+    record = spark.createDataFrame([(version, files, folder, adds, rejects is not None)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(_commits(root))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(quarantine_path(root))
-    except AnalysisException:
-        return None
+    """Every refused line of the committed loads once, or None where nothing was loaded."""
+    folders = [r.folder for r in commit_log(spark, root).where("has_rejects").select("folder").collect()]
+    return spark.read.parquet(*[quarantine_path(root, f) for f in folders]).dropDuplicates(list(LINE_KEY)) if folders else None

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +52,13 @@ def process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     fresh = on_time.dropDuplicates(["request_id"]).select("request_id", "window_start", "attribute_type")
     try:
         kept = spark.read.parquet(paths["accepted"])
+        if before is not None:  # a retry bears the same time, so older requests can't return
+            oldest = F.timestamp_micros(F.lit(before - _LATENESS_MICROS - 3_600_000_000))
+            kept = kept.where(F.col("window_start") >= oldest)
         fresh = fresh.join(kept.select("request_id"), "request_id", "left_anti")
-    except Exception:
-        pass
+    except AnalysisException as e:
+        if not store.path_not_found(e):  # nothing was accepted before the first batch
+            raise
     fresh.write.mode("append").parquet(paths["accepted"])
     batch_max = judged.agg(F.max("sub_us").alias("m")).first().m
     new_max = max(v for v in (before, batch_max) if v is not None) if (before is not None or batch_max is not None) else None
