@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voucher.operators.cleaning import cell_kinds, distinct_lines, normalize_cells, with_began_ts, with_coordinates
 from voucher.operators.load import CATALOGUE_COLUMNS, rejected_lines, typed_elements, upsert_versions
-from voucher.plans.common import catalogue, prepared, raw_lines
+from voucher.plans.common import built_once, catalogue, prepared, raw_lines
 from voucher.sources.tables import CELL_COLUMNS, LINE_KEY, export_files
 
 
@@ -41,10 +41,10 @@ def began_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every refused export line with the first reason that applies."""
-    return rejected_lines(prepared(spark, root)).select(
+    """Every refused export line with the first reason that applies, kept in a quarantine table."""
+    return built_once(spark, root, "quarantine", lambda: rejected_lines(prepared(spark, root)).select(
         *LINE_KEY, F.col("raw_id").alias("collection_object_id"), "reject_reason"
-    )
+    ))
 
 
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:

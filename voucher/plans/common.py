@@ -31,7 +31,7 @@ def _session_key(spark: SparkSession) -> tuple[str, int]:
     return spark.sparkContext.applicationId, id(spark)
 
 
-def _memo(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
+def built_once(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
     """The job input of this kind for a folder, built once per session.
 
     Like a search service that loads its catalogue at start and serves it
@@ -56,12 +56,12 @@ def release(spark: SparkSession) -> None:
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
     """Every export line cleaned and checked (see operators.load.prepare_lines)."""
-    return _memo(start(spark), root, "prepared", lambda: prepare_lines(raw_lines(spark, root)))
+    return built_once(start(spark), root, "prepared", lambda: prepare_lines(raw_lines(spark, root)))
 
 
 def catalogue(spark: SparkSession, root: str) -> DataFrame:
     """The current catalogue built from every delivered export line."""
-    return _memo(
+    return built_once(
         start(spark), root, "catalogue",
         lambda: catalogue_of(prepared(spark, root), tables.export_files(spark, root)).drop("v_attributedetail", "v_partdetail"),
     )

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from voucher.operators import facets, results, search
 from voucher.operators.ordering import global_rank, guid_order
-from voucher.plans.common import catalogue, start
+from voucher.plans.common import built_once, catalogue, start
 from voucher.sources.tables import collections
 
 SEX = "sex"
 
 
 def attribute_type_facet(spark: SparkSession, root: str) -> DataFrame:
-    return facets.attribute_type_facet(catalogue(spark, root))
+    """Attribute types with their counts, computed once per session and reused, as the search form lists them."""
+    return built_once(start(spark), root, "attribute-types", lambda: facets.attribute_type_facet(catalogue(spark, root)))
 
 
 def attribute_value_facet(spark: SparkSession, root: str) -> DataFrame:
