@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 from hashlib import sha256
 
 import pytest
@@ -150,6 +151,24 @@ def test_licences_by_sentences_in_order(spark):
     assert found[2]["license_rules"][0]["sentences"] == "<mit-grant><mit-condition><mit-warranty>"
 
 
+def test_every_licence_rule_matches_its_notice_wrapped_or_not(spark):
+    made, want = [], {}
+    for name, *sentences in licenses.RULES:
+        notice = " ".join(licenses.SENTENCES[s] for s in sentences)
+        wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(notice, 60, break_on_hyphens=False))
+        forms = [notice, wrapped, f"Made-up title\n\nCopyright (c) 2020 A. Nobody\n\n{notice}\n\nMore text", f"Copyright (c) 2020 A. Nobody\n{wrapped}\nMore text"]
+        if len(notice) > 120:
+            forms.append(f"Copyright (c) 2020 A. Nobody {notice} More text")
+        for form in forms:
+            want[len(made)] = ([name], ["".join(f"<{s}>" for s in sentences)])
+            made.append((len(made), form))
+    other = ["SPDX-License-Identifier: Zlib\nMIT", "SPDX-License-Identifier: MIT-0", "It was never released under the MIT License."]
+    want |= {len(made) + i: ([], []) for i in range(len(other))}
+    made += [(len(made) + i, text) for i, text in enumerate(other)]
+    found = licenses.find_licenses(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["licenses"], [m["sentences"] for m in r["license_rules"]]) for r in found} == want
+
+
 def test_toxicity_finds_held_out_texts_and_the_exact_neighbours(spark):
     import numpy as np
 

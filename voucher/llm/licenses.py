@@ -24,18 +24,18 @@ SENTENCES = {
         "OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
     ),
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
-    "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License");',
-    "apache-use": "you may not use this file except in compliance with the License.",
+    "apache-header": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    ),
     "apache-released": "Released under the Apache License, Version 2.0.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ),
-    "gpl-old-free": "This program is free software;",
-    "gpl2-terms": (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
-        "Foundation; either version 2 of the License, or (at your option) any later version."
+    "gpl2-free": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+        "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
     ),
     "gpl-warranty": (
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
@@ -81,7 +81,7 @@ RULES = [
     ("MIT", "mit-licensed"),
     ("MIT", "mit-project"),
     ("MIT", "spdx-mit"),
-    ("Apache-2.0", "apache-header", "apache-use"),
+    ("Apache-2.0", "apache-header"),
     ("Apache-2.0", "apache-notice"),
     ("Apache-2.0", "apache-released"),
     ("Apache-2.0", "spdx-apache"),
@@ -89,8 +89,8 @@ RULES = [
     ("GPL-3.0-or-later", "gpl-free", "gpl-warranty"),
     ("GPL-3.0-or-later", "gpl-free"),
     ("GPL-3.0-or-later", "spdx-gpl3"),
-    ("GPL-2.0-or-later", "gpl-old-free", "gpl2-terms", "gpl-warranty"),
-    ("GPL-2.0-or-later", "gpl-old-free", "gpl2-terms"),
+    ("GPL-2.0-or-later", "gpl2-free", "gpl-warranty"),
+    ("GPL-2.0-or-later", "gpl2-free"),
     ("BSD-3-Clause", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names"),
     ("BSD-2-Clause", "bsd-grant", "bsd-source", "bsd-binary"),
     ("BSD-3-Clause", "spdx-bsd3"),
@@ -107,38 +107,48 @@ RULES = [
 ]
 
 
-def normalise(sentence: Column) -> Column:
-    """Lower-case letters and digits, everything else as one space between them."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+# Known sentences of so many letters can't be meant otherwise, whatever stands before them in the line.
+UNMISTAKABLE = 100
+
+
+def mark_breaks(text: Column) -> Column:
+    """Lower-case words parted by one space, or by one line feed where a line or sentence ends."""
+    ends = F.regexp_replace(F.lower(text), r"[.!?:;]\s", "\n")
+    return F.btrim(F.regexp_replace(F.regexp_replace(ends, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n"), F.lit(" \n"))
 
 
 def normalised(sentence: str) -> str:
-    """``normalise`` for a constant."""
+    """The sentence's lower-case words of letters and digits, parted by spaces."""
     return " ".join("".join(c if c.isascii() and c.isalnum() else " " for c in sentence.lower()).split())
 
 
+def sentence_pattern() -> str:
+    """A pattern of the known sentences in texts from ``mark_breaks``, the longest first."""
+    known = sorted({normalised(s) for s in SENTENCES.values()}, key=lambda s: (-len(s), s))
+    anywhere, at_start = ("|".join(s.replace(" ", r"[ \n]") for s in known if (len(s) >= UNMISTAKABLE) == long) for long in (True, False))
+    return rf"((?:\b(?:{anywhere})|(?<![^\n])(?:{at_start}))(?![^\n]))"
+
+
 def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the licences that each text states, and the rules that say so.
 
-    Texts are cut into sentences, which may run over line breaks; each line
-    of such a sentence is tried by itself as well.  A normalised sentence
-    found in ``SENTENCES`` becomes its identifier, and ``RULES`` are matched
-    against the identifiers in text order, the longest first; other sentences
-    may stand between.  Adds license_rules (an array of matches: license and
-    the sentences) and licenses (their distinct names, sorted); columns of
-    these names are replaced.  Null and empty texts state none.  Each row is
-    read where it lies, with no shuffle.
+    A sentence of ``SENTENCES`` is found by its words, whatever marks, line
+    breaks or comment signs stand between them.  It has to begin and end
+    where a line or sentence does; long ones may also follow other words, as
+    a copyright notice without a full stop.  Each becomes its identifier, and
+    ``RULES`` are matched against the identifiers in text order, the longest
+    first; other sentences may stand between.  Adds license_rules (an array
+    of matches: license and the sentences) and licenses (their distinct
+    names, sorted); columns of these names are replaced.  Null and empty
+    texts state none.  Each row is read where it lies, with no shuffle.
     """
     known = F.create_map(*[F.lit(x) for name, s in SENTENCES.items() for x in (normalised(s), f"<{name}>")])
-    longest = max(len(normalised(s)) for s in SENTENCES.values())
     rules = {"".join(f"<{s}>" for s in rule[1:]): rule[0] for rule in RULES}
     pattern = "|".join(sorted(rules, key=lambda r: (-r.count("<"), r)))
     license_of = F.create_map(*[F.lit(x) for r in rules.items() for x in r])
 
-    sentences = F.split(F.coalesce(text_col, F.lit("")), r"(?<=[.!?:;])\s+")
-    tried = F.flatten(F.transform(sentences, lambda s: F.when(F.contains(s, F.lit("\n")), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s))))
-    plain = F.filter(F.transform(tried, normalise), lambda s: F.length(s).between(1, longest))
-    names = F.filter(F.transform(plain, lambda s: F.element_at(known, s)), lambda s: s.isNotNull())
+    said = F.regexp_extract_all(mark_breaks(F.coalesce(text_col, F.lit(""))), F.lit(sentence_pattern()), 1)
+    names = F.transform(said, lambda s: F.element_at(known, F.translate(s, "\n", " ")))
     matches = F.regexp_extract_all(F.array_join(names, ""), F.lit(f"({pattern})"), 1)
     rows = docs.drop("licenses", "license_rules").withColumn("__matches", matches)
     found = F.transform("__matches", lambda m: F.struct(F.element_at(license_of, m).alias("license"), m.alias("sentences")))
