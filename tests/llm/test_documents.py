@@ -181,10 +181,23 @@ def test_toxicity_finds_held_out_texts_and_the_exact_neighbours(spark):
     assert all(scored[i]["predicted"] == toxic for i, _, toxic in rows[300:])
     assert scored[900]["predicted"] == scored[901]["predicted"] == 0
     at, weight = examples.vector(rows[320][1].encode())
-    cosines = weight @ examples.weights[at]
+    text = np.zeros(len(examples.terms))
+    text[at] = weight
+    cosines = np.bincount(examples.who, examples.weights * text[examples.at])
     assert np.allclose(examples.nearest(at, weight, 15)[0], np.sort(cosines[cosines > 0])[::-1][:15], atol=1e-5)
 
 
+def test_toxicity_knows_insults_that_few_examples_hold(spark):
+    rng = random.Random(4)
+    calm, rude = [f"calm{i}" for i in range(200)], [f"rude{i}" for i in range(40)]  # made up for the test
+    rows = [(i, " ".join(rng.choices(calm, k=40) + (rng.sample(rude, 2) if i % 2 else [])), i % 2) for i in range(500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    examples = toxicity.learn_examples(table.select("doc_id", "text"), table.where("doc_id < 400").select("doc_id", "toxic"))
+    assert {w.encode() for w in calm + rude} == set(examples.terms)
+    scored = toxicity.score_toxicity(table.where("doc_id >= 400"), examples).collect()
+    assert sum(r["predicted"] == r["toxic"] for r in scored) >= 95
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

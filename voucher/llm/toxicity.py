@@ -14,69 +14,88 @@ from voucher.llm.decontaminate import words_of
 from voucher.session import ship_to_workers, work_root
 
 BLOCK = 64
+FIRST = 3  # blocks opened before others are ruled out
 
 
 @dataclass
 class Examples:
-    """Labelled documents as TF-IDF vectors, in blocks with each term's largest weight.
+    """Posting lists of all words of labelled documents, in blocks with each term's largest weight.
 
-    Only examples that hold a chosen term are indexed; ``prior`` is the share
-    of label 1 among the rest, and what a text without chosen terms scores.
+    ``prior`` is the share of label 1 among examples without words, and what
+    a text without known words scores.
     """
 
     terms: dict[bytes, int]
-    idf: np.ndarray
-    weights: np.ndarray  # a row for each term, a column for each example
+    scale: np.ndarray  # each term's inverse document frequency times its association with the label
+    at: np.ndarray  # the postings, ordered by term and example: term, example and weight
+    who: np.ndarray
+    weights: np.ndarray
     names: np.ndarray
     labels: np.ndarray
     votes: np.ndarray  # how many labelled rows an example stands for
     prior: float
 
     def __post_init__(self) -> None:
-        starts = np.arange(0, self.weights.shape[1], BLOCK)
-        self.most = np.maximum.reduceat(self.weights, starts, axis=1) if len(starts) else np.zeros((len(self.idf), 0), np.float32)
+        self.blocks = -(-len(self.names) // BLOCK)
+        cell = self.at.astype(np.int64) * self.blocks + self.who // BLOCK
+        self.starts = np.concatenate(([0], np.cumsum(np.bincount(cell, minlength=len(self.terms) * self.blocks)))).astype(np.int32)
+        self.most = np.zeros(len(self.terms) * self.blocks, np.float32)
+        np.maximum.at(self.most, cell, self.weights)
+        self.most = self.most.reshape(len(self.terms), self.blocks)
 
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Indexes and unit-length TF-IDF weights of the text's chosen terms."""
-        counts = Counter(w for w in words_of(text) if w in self.terms)
-        if not counts:
-            return np.zeros(0, np.int64), np.zeros(0, np.float32)
-        at = np.array([self.terms[w] for w in counts], np.int64)
-        return at, unit((1 + np.log(np.array(list(counts.values())))) * self.idf[at])
+        """Indexes and unit-length weights of the text's known words."""
+        return weigh({w: n for w, n in Counter(words_of(text)).items() if w in self.terms}, self.terms, self.scale)
 
     def nearest(self, at: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of the largest cosine above zero, exactly.
 
-        No example of a block can beat the block's bound, so blocks are opened
-        in order of their bounds until the next can't reach the k-th best.
+        No example of a block can beat the block's bound, so after the few
+        blocks of the highest bounds only those that can reach the k-th best
+        are opened.
         """
         bounds = weight @ self.most[at]
-        best, who = np.zeros(0, np.float32), np.zeros(0, np.int64)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == k and bounds[b] * 1.00001 < best[-1]:
-                break
-            cosines = weight @ self.weights[at, b * BLOCK : (b + 1) * BLOCK]
-            best, who = np.concatenate((best, cosines)), np.concatenate((who, np.arange(len(cosines)) + b * BLOCK))
-            top = np.lexsort((who, -best))[:k]
-            best, who = best[top], who[top]
-        return best[best > 0], who[best > 0]
-
-
-def unit(v: np.ndarray) -> np.ndarray:
-    return (v / np.linalg.norm(v)).astype(np.float32)
+        order = np.argsort(-bounds, kind="stable")
+        cosines = self.cosines(at, weight, order[:FIRST])
+        least = np.partition(cosines, -k)[-k] if len(cosines) >= k else 0
+        rest = order[FIRST:]
+        rest = rest[(bounds[rest] > 0) & (bounds[rest] * 1.00001 >= least)]
+        if len(rest):
+            cosines += self.cosines(at, weight, rest)
+            least = np.partition(cosines, -k)[-k] if len(cosines) >= k else 0
+        who = np.flatnonzero((cosines > 0) & (cosines >= least))
+        who = who[np.lexsort((who, -cosines[who]))][:k]
+        return cosines[who], who
+
+    def cosines(self, at: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosine of every example in ``blocks``; 0 for all others."""
+        cells = at[:, None] * self.blocks + blocks
+        first = self.starts[cells].ravel()
+        n = self.starts[cells + 1].ravel() - first
+        postings = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        products = np.repeat(weight, n.reshape(cells.shape).sum(axis=1)) * self.weights[postings]
+        return np.bincount(self.who[postings], products, minlength=len(self.names))
+
+
+def weigh(counts: dict[bytes, int], terms: dict[bytes, int], scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes and unit-length weights of counted words; words of no weight are left out."""
+    at = np.fromiter((terms[w] for w in counts), np.int64, len(counts))
+    weight = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * scale[at]
+    at, weight = at[weight > 0], weight[weight > 0]
+    return at, (weight / max(np.linalg.norm(weight), 1e-300)).astype(np.float32)
 
 
 def learn_examples(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    per_label: int = 2000, max_terms: int = 1000, min_association: float = 20.0, min_effect: float = 0.012,
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_label: int = 2000
 ) -> Examples:
-    """Choose labelled examples and weigh their terms.
+    """Choose labelled examples and weigh their words.
 
     At most ``per_label`` examples of each label are taken, by a hash of the
-    id; each then stands for its share of that label's rows.  Of their words,
-    the ``max_terms`` most associated with the label (chi-square of at least
-    ``min_association``, and ``min_effect`` per example) span the vectors.  Document frequencies of these
-    terms are counted over all of ``docs``.  Labels other than 0 and 1 and
+    id; each then stands for its share of that label's rows.  All their words
+    span the vectors.  A word weighs its TF-IDF, with document frequencies
+    over all of ``docs``, times its chi-square with the label among the
+    examples: a few insults then outweigh the many words of a long text, and
+    no word has to be frequent to count.  Labels other than 0 and 1 and
     labelled rows without a document are ignored.
     """
     work_root(docs.sparkSession)
@@ -84,44 +103,33 @@ def learn_examples(
     counts = {r[0]: r[1] for r in marked.groupBy("label").count().collect()}
     chosen = marked.where("label = 1").orderBy(F.xxhash64("id"), "id").limit(per_label)
     chosen = chosen.union(marked.where("label = 0").orderBy(F.xxhash64("id"), "id").limit(per_label))
-
-    def start() -> Compute:
-        def compute(texts: list[bytes]) -> dict[str, object]:
-            return {"__words": [[{"word": w.decode(errors="replace"), "n": n} for w, n in Counter(words_of(t)).items()] for t in texts]}
-
-        return compute
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    held = with_text_columns(texts, "text", start, "__words array<struct<word:string,n:int>>", keep_text=False).checkpoint()
-    rows = held.select("id", "label").orderBy("id", "label").collect()
-    place = {(r["id"], r["label"]): i for i, r in enumerate(rows)}
+    texts = docs.select(F.col(id_col).alias("id"), F.encode(text_col, "UTF-8").alias("data")).join(F.broadcast(chosen), "id")
+    rows = sorted(texts.collect(), key=lambda r: (r["id"], r["label"], r["data"] or b""))  # a bounded number of texts
     y = np.array([r["label"] for r in rows], np.int64)
     n1, n0 = int(y.sum()), int(len(y) - y.sum())
 
-    words = held.select("id", "label", F.inline("__words"))
-    with_1, with_0 = F.sum("label").cast("double"), F.sum(1 - F.col("label")).cast("double")
-    chi_square = (n1 + n0) * (with_1 * n0 - with_0 * n1) ** 2 / (F.greatest((with_1 + with_0) * (n1 + n0 - with_1 - with_0), F.lit(1)) * max(1, n1 * n0))
-    strong = words.groupBy("word").agg(chi_square.alias("strength")).where(F.col("strength") >= max(min_association, min_effect * len(y)))
-    strong = strong.orderBy(F.desc("strength"), "word").limit(max_terms).checkpoint()
-    terms = {r["word"].encode(): k for k, r in enumerate(strong.collect())}
+    terms: dict[bytes, int] = {}
+    bags = [Counter(words_of(bytes(r["data"] or b""))) for r in rows]
+    held = [np.fromiter((terms.setdefault(w, len(terms)) for w in bag), np.int64, len(bag)) for bag in bags]
+    with_1, with_0 = (np.bincount(np.concatenate([np.zeros(0, np.int64), *(h for h, of in zip(held, y, strict=True) if of == label)]), minlength=len(terms)).astype(float) for label in (1, 0))
+    both = with_1 + with_0
+    chi_square = (n1 + n0) * (with_1 * n0 - with_0 * n1) ** 2 / (np.maximum(both * (n1 + n0 - both), 1) * max(1, n1 * n0))
     idf = inverse_frequencies(docs, terms, text_col)
-    bags: dict[int, dict[int, int]] = {}
-    for r in words.join(F.broadcast(strong.select("word")), "word").collect():
-        bags.setdefault(place[r["id"], r["label"]], {})[terms[r["word"].encode()]] = r["n"]
+    scale = idf * chi_square
 
-    stands_for = np.array([counts.get(label, 0) / max(1, (n0, n1)[label]) for label in (0, 1)])
-    votes = stands_for[y]
-    found = sorted(bags)
+    votes = np.array([counts.get(label, 0) / max(1, (n0, n1)[label]) for label in (0, 1)])[y]
+    vectors = [weigh(bag, terms, scale) for bag in bags]
+    found = [i for i, (at, _) in enumerate(vectors) if len(at)]
     rest = np.setdiff1d(np.arange(len(y)), found)
-    weights = np.zeros((len(terms), len(found)), np.float32)
-    for column, i in enumerate(found):
-        at = sorted(bags[i])
-        weights[at, column] = unit(np.array([1 + np.log(bags[i][t]) for t in at]) * idf[at])
-    together = np.lexsort((weights.argmax(axis=0), y[found])) if found else np.zeros(0, np.int64)
-    pick = np.array(found, np.int64)[together]
     prior = float((votes[rest] * y[rest]).sum() + 0.01) / float(votes[rest].sum() + 1)
-    names = np.array([str(r["id"]) for r in rows], object)
-    return Examples(terms, idf, weights[:, together], names[pick], y[pick], votes[pick], prior)
+    # examples of one language and with the same strongest word share blocks, which keeps bounds low
+    found.sort(key=lambda i: (y[i], held[i][idf[held[i]].argmin()], vectors[i][0][vectors[i][1].argmax()], i))
+    at = np.concatenate([np.zeros(0, np.int32), *(vectors[i][0].astype(np.int32) for i in found)])
+    who = np.repeat(np.arange(len(found), dtype=np.int32), [len(vectors[i][0]) for i in found])
+    weights = np.concatenate([np.zeros(0, np.float32), *(vectors[i][1] for i in found)])
+    by_term = np.lexsort((who, at))
+    names = np.array([str(rows[i]["id"]) for i in found], object)
+    return Examples(terms, scale, at[by_term], who[by_term], weights[by_term], names, y[found], votes[found], prior)
 
 
 def inverse_frequencies(docs: DataFrame, terms: dict[bytes, int], text_col: str) -> np.ndarray:
@@ -133,8 +141,10 @@ def inverse_frequencies(docs: DataFrame, terms: dict[bytes, int], text_col: str)
 
     held = with_text_columns(docs.select(text_col), text_col, start, "__at array<int>", keep_text=False)
     held = held.select(F.explode(F.concat("__at", F.array(F.lit(-1)))).alias("at")).groupBy("at").count()
-    counts = {r[0]: r[1] for r in held.collect()}  # a row for each chosen term
-    return np.log((1 + counts.get(-1, 0)) / (1 + np.array([counts.get(i, 0) for i in range(len(terms))]))) + 1
+    found = held.toArrow()  # a row for each term
+    counts = np.zeros(len(terms) + 1)
+    counts[found["at"].to_numpy()] = found["count"].to_numpy()  # -1, the last, counts documents
+    return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
 
 def score_toxicity(
@@ -146,9 +156,9 @@ def score_toxicity(
     with the weight 1 / (1.05 - cosine) and as many votes as labelled rows it
     stands for; the prior of texts without evidence has one more vote.
     ``evidence`` lists the nearest examples with their label and similarity.
-    Null and empty texts, and texts without a chosen term, score the prior.
+    Null and empty texts, and texts without a known word, score the prior.
     Columns of these names are replaced.  Texts stay in their partitions; the
-    index has a bounded number of examples and terms.
+    index has a bounded number of examples.
     """
     parts = [getattr(examples, f.name) for f in fields(examples)]
     sent = docs.sparkSession.sparkContext.broadcast(parts)
