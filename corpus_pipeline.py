@@ -34,9 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than a twentieth lies in benchmark passages."""
+    """Documents of which less than a twentieth lies in benchmark passages, without passages of 13 words or more."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontaminate.judge(decontaminate.find_benchmark(docs, benchmark)).where("not contaminated").select(docs.columns)
+    clean = decontaminate.judge(decontaminate.find_benchmark(docs, benchmark)).where("not contaminated")
+    cut = decontaminate.cut_passages(clean)
+    return cut.withColumn("n_chars", F.when(F.col("n_cut") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

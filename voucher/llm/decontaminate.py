@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucher.llm.columns import Compute, with_text_columns
@@ -195,4 +195,37 @@ def judge(found: DataFrame, one_in: int = 20) -> DataFrame:
     return found.withColumn("n_hit", n_hit).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
 
 
+def cut_words(text: bytes, spans: list[dict[str, int]]) -> bytes:
+    """``text`` without the words of ``spans`` and what stands between them."""
+    inside = np.frombuffer(text.translate(WORD_BYTES), np.uint8) != 32
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8))).reshape(-1, 2)
+    kept, at = [], 0
+    for s in spans:
+        kept.append(text[at : edges[s["start"], 0]])
+        at = edges[s["end"] - 1, 1]
+    return b"".join([*kept, text[at:]])
+
+
+def cut_passages(found: DataFrame, text_col: str = "text", min_words: int = 13, one_in: int = 20) -> DataFrame:
+    """Texts of ``find_benchmark`` without their benchmark passages, and n_cut, the number of words cut.
+
+    A passage is cut if it has at least ``min_words`` words or at least one
+    word in ``one_in`` of the text; marks around it stay.  The columns spans,
+    items and n_words still describe the text before.
+    """
+
+    def length(span: Column) -> Column:
+        return span["end"] - span["start"]
+
+    over = F.filter("spans", lambda s: (length(s) >= min_words) | (length(s) * one_in >= F.col("n_words")))
+
+    def start() -> Compute:
+        return lambda texts, spans: {"__rest": [cut_words(t, s) if s else None for t, s in zip(texts, spans, strict=True)]}
+
+    n_cut = F.aggregate("__over", F.lit(0).cast("long"), lambda n, s: n + length(s))
+    marked = found.withColumn("__over", over).withColumn("n_cut", n_cut)
+    cut = with_text_columns(marked, text_col, start, "__rest string", also="__over")
+    return cut.withColumn(text_col, F.coalesce("__rest", text_col)).drop("__rest")
+
+
 ship_to_workers(__name__)
