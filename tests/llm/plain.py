@@ -1,5 +1,6 @@
 """The corpus jobs' results by plain Python over lists of rows, for comparison."""
 
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -114,3 +115,35 @@ def repeats(docs, length):
 
 def crc(data):
     return zlib.crc32(data)
+
+
+def ranked(docs, items, limit):
+    """[(item, rank, doc_id, score)] by scoring every document for every item."""
+
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    counts = [(d, Counter(terms(text))) for d, text in docs]
+    filled = sum(bool(c) for _, c in counts)
+    total = sum(sum(c.values()) for _, c in counts)
+    holders = Counter(t for _, c in counts for t in c)
+    out = []
+    for item, text in items:
+        scores = []
+        for d, c in counts:
+            m = 75 + 25 * sum(c.values()) * filled // max(1, total)
+            score = sum(math.floor(1000 * math.log((2 * filled + 2) / (2 * holders[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 12 * m)) for t in terms(text) if c[t])
+            scores += [(-score, d)] if score else []
+        out += [(item, i, d, -s) for i, (s, d) in enumerate(sorted(scores)[:limit], 1)]
+    return out
+
+
+def periodic_runs(words, shortest=12):
+    """[(start, length, period)] by comparing the words at every distance."""
+    found = {}
+    for q in range(1, len(words) // 2 + 1):
+        same = "".join("01"[words[i] == words[i + q]] for i in range(len(words) - q))
+        for m in re.finditer("1+", same):
+            if len(m[0]) + q >= max(shortest, 2 * q):
+                found.setdefault((m.start(), len(m[0]) + q), q)
+    return sorted((s, n, q) for (s, n), q in found.items())

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucher.llm import decontaminate, html_text, licenses, lines, packing, repeats, repetition, sharding, simhash, toxicity
+from voucher.llm import (
+    decontaminate, html_text, licenses, lines, packing, periodic, ranked, repeats, repetition, sharding, simhash, toxicity, url_filter,
+)
 
 SHARDS = 16
 
@@ -84,3 +86,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     found = html_text.extract_text(pages, html_text.learn_model(pages), keep_html=False)
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in each document, its longest one, and what stays when they collapse."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text"), keep_text=False)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("s"), (-r["period"]).alias("p"))))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    start, length, period = -F.col("longest.s"), F.col("longest.length"), -F.col("longest.p")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item."""
+    return ranked.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), limit=20)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block each page by its URL."""
+    return url_filter.judge_urls(table(spark, folder, "pages"))
