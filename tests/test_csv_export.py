@@ -1,5 +1,8 @@
 """The CSV reader on files made up for the tests: wide, blank, repeated and unknown columns."""
 
+import csv
+import io
+import random
 import tempfile
 
 from voucher.sources.csv_export import read_export_csv
@@ -43,3 +46,22 @@ def test_quotes_line_breaks_and_backslashes(spark):
 def test_one_column(spark):
     rows = read(spark, 'collection_object_id\n1\n"a,b"\n')
     assert [r.collection_object_id for r in rows] == ["1", "a,b"]
+
+
+def test_a_file_read_in_many_blocks_gives_the_records_of_the_csv_module(spark):
+    rng = random.Random(6)
+    parts = ["moth", ",", "\n", '"', "\r\n", "é", "\n\n", " ", '""', "\\"]
+    rows = [[str(i), *("".join(rng.choices(parts, k=rng.choice([0, 1, 3, 40]))) for _ in range(2))] for i in range(300)]
+    out = io.StringIO()
+    csv.writer(out, lineterminator="\r\n", quoting=csv.QUOTE_ALL).writerows([["collection_object_id", "remarks", "species"], *rows])
+    text = out.getvalue().replace('\r\n"7"', '\r\n\r\n"7"') + 'odd,unquoted,5" nail\nlast,,""'
+    for size in (150, 1000, 10**6):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", 0)
+        try:
+            found = read(spark, text)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        assert [[r.collection_object_id, r.remarks, r.species] for r in found] == [*rows, ["odd", "unquoted", '5" nail'], ["last", None, ""]]
+        assert [r.line_no for r in found] == list(range(1, 303))

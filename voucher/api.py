@@ -7,6 +7,7 @@ see the modules named in each docstring for the details.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,16 @@ def load_specimens(
     """Load CSV export files into the versioned catalogue at ``table_path``.
 
     ``files`` is the delivery manifest (export_file, exported_at) that fixes
-    the load order across files; without it files load in name order.  An
-    existing catalogue keeps the ids the new files lack.  Returns the new
-    version.
+    the load order across files.  Without it the last load wins: its files, in
+    name order, come after everything loaded before.  An existing catalogue
+    keeps the ids the new files lack.  Returns the new version.
     """
     lines = csv_export.read_export_csv(spark, csv_path)
     if files is None:
-        files = lines.select("export_file").distinct().select("export_file", F.lit(None).cast("timestamp").alias("exported_at"))
+        current, now = catalogue_store.read_latest(spark, table_path), F.lit(datetime.now(UTC))
+        last = spark.range(1).select(F.lit(None).alias("last")) if current is None else current.agg(F.max("exported_at").alias("last"))
+        loaded_at = last.select(F.greatest(now, F.col("last") + F.expr("interval 1 microsecond")).alias("at")).first()["at"]
+        files = lines.select("export_file").distinct().withColumn("exported_at", F.lit(loaded_at))
     merge.load_export(spark, table_path, lines, files)
     return catalogue_store.read_latest(spark, table_path)
 
