@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucher.functions.dates import utc_instant
-from voucher.operators import audits, links, requests, sketches
+from voucher.operators import audits, links, requests, sketches, suggestions
 from voucher.operators.cleaning import distinct_lines, normalize_cells
 from voucher.operators.load import CATALOGUE_COLUMNS, rejected_lines, upsert_winners
 from voucher.plans.common import catalogue, prepared, raw_lines, start
@@ -49,6 +49,11 @@ def catalogue_as_of(spark: SparkSession, root: str, as_of: str = "2025-01-01T00:
     return upsert_winners(lines, files).select(*CATALOGUE_COLUMNS)
 
 
+def suggest_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """For each text searched in vain, the existing value or name it was probably meant to be."""
+    return suggestions.suggest_terms(catalogue(spark, root), tables.search_requests(spark, root))
+
+
 def popular_search_terms(spark: SparkSession, root: str) -> DataFrame:
     return requests.popular_search_terms(tables.search_requests(start(spark), root))
 
