@@ -54,6 +54,13 @@ def latest_records(checked: DataFrame) -> DataFrame:
     return last.select("specimen_id", "r.*")
 
 
+def latest_evidence(checked: DataFrame) -> DataFrame:
+    """What the last accepted record of each id says about its specimen: name, date and point."""
+    told = F.struct("scientific_name", "began_ts", "lat", "lon")
+    last = checked.where("reject_reason is null").groupBy(F.col("raw_id").alias("record_id")).agg(F.max_by(told, F.struct("raw_delivery_no", "line_no")).alias("r"))
+    return last.select("record_id", "r.*")
+
+
 def record_columns(records: DataFrame) -> DataFrame:
     """One row per record and column with a cell: its cleaned value and JSON kind."""
     cells = records.select("specimen_id", "delivery_no", "line_no", F.inline("cells")).withColumn("value", normalize_cell(F.col("value")))
