@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucher.llm.columns import Compute, with_text_columns
+from voucher.llm.columns import Compute, pack, with_text_columns
 from voucher.session import ship_to_workers, work_root
 
 ANCHOR, COARSE_UNIT = 32, 16
+PLACE_BITS = np.uint64((1 << 32) - 1)  # the part of an anchor's key that tells its place
+SALTS = 16
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -64,13 +66,12 @@ def find_runs(texts: list[bytes], length: int, step: int) -> dict[str, np.ndarra
     data = b"".join(texts) + bytes(4 * length + 8)
     names = Names(data, n, width)
     place = np.arange(n)
-    bits = np.uint64((1 << max(1, n.bit_length())) - 1)
     keys = np.full((n // span + 2) * span, np.uint64(2**64 - 1))
-    keys[:n] = names.anchors & ~bits | place.astype(np.uint64)
+    keys[:n] = names.anchors & ~PLACE_BITS | place.astype(np.uint64)
     table = keys.reshape(-1, span)
     ahead = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()[:n]
     behind = np.minimum.accumulate(table, axis=1).ravel()[span - 1 : span - 1 + n]
-    anchor = (np.minimum(ahead, behind) & bits).astype(np.int64)
+    anchor = (np.minimum(ahead, behind) & PLACE_BITS).astype(np.int64)
 
     ends = np.repeat(np.cumsum(sizes), sizes)
     block = (anchor - place) // step
@@ -139,10 +140,10 @@ def covered(packed: list[int], length: int, size: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
+def repeated_starts(docs: DataFrame, packed: DataFrame, length: int) -> DataFrame:
     """Rows (id, version, at, n): n successive byte positions whose next ``length`` bytes also start elsewhere.
 
-    ``docs`` has id, version and text.  Strings are ranked at growing lengths:
+    ``docs`` has id, version and text, ``packed`` the same with compressed texts.  Strings are ranked at growing lengths:
     first the core of runs of starts, then that of the shorter runs in those
     still open, then whole strings; what is unique at a length leaves, and
     what is repeated past ``length`` is settled.
@@ -170,16 +171,19 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
 
         return compute
 
-    texts = docs.join(per_text(open_runs), ["id", "version"])
+    texts = packed.join(per_text(open_runs), ["id", "version"])
     fields = f"runs array<struct<{RUN},skip:int,flank:binary>>"
-    closer = with_text_columns(texts, "text", closer_look, fields, keep_text=False, batch_bytes=250_000, also="starts")
+    closer = with_text_columns(texts, "text", closer_look, fields, keep_text=False, batch_bytes=250_000, also="starts", packed=True)
     more, last = _settle(closer.select("id", "version", F.inline("runs")))
 
     each = last.select("id", "version", "core", "at", "skip", "flank", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"))
     beside = F.expr(f"substring(flank, skip + k + 1, {COARSE_UNIT - 1})")
     each = each.select("id", "version", (F.col("at") + F.col("k")).alias("at"), F.lit(1).alias("n"), F.xxhash64("core", F.col("skip") + F.col("k"), beside).alias("name"), "core")
-    twice = each.groupBy("core", "name").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("core", "name")
-    return done.union(more).union(each.join(twice, ["core", "name"], "left_semi").select("id", "version", "at", "n"))
+    # A string that a large share of the texts hold is dealt to several tasks.
+    each = each.withColumn("salt", F.pmod(F.xxhash64("id", "at"), F.lit(SALTS)))
+    salts = F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])).alias("salt")
+    twice = each.groupBy("core", "name").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("core", "name", salts)
+    return done.union(more).union(each.join(twice, ["core", "name", "salt"], "left_semi").select("id", "version", "at", "n"))
 
 
 def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,7 +201,10 @@ def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", tex
     work_root(docs.sparkSession)
     text = F.coalesce(text_col, F.lit(""))
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
-    starts = per_text(repeated_starts(rows, length))
+    # Texts travel to their repeated strings compressed.
+    packed = with_text_columns(rows, "text", lambda: lambda texts: {"packed": [pack(t) for t in texts]}, "packed binary", keep_text=False)
+    packed = packed.withColumnRenamed("packed", "text")
+    starts = per_text(repeated_starts(rows, packed, length))
 
     def start() -> Compute:
         def compute(texts: list[bytes], starts: list[list[int] | None]) -> dict[str, object]:
@@ -211,9 +218,9 @@ def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", tex
 
         return compute
 
-    joined = rows.join(starts, ["id", "version"], "left").select(F.col("id").alias(id_col), "text", "starts")
+    joined = packed.join(starts, ["id", "version"], "left").select(F.col("id").alias(id_col), "text", "starts")
     fields = "n_bytes long, n_removed long, n_spans long, kept binary"
-    return with_text_columns(joined, "text", start, fields, keep_text=False, also="starts")
+    return with_text_columns(joined, "text", start, fields, keep_text=False, also="starts", packed=True)
 
 
 ship_to_workers(__name__)
