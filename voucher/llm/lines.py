@@ -47,15 +47,16 @@ def drop_shared_lines(
     holders = long_lines.groupBy("k1", "k2", "id").agg(F.lit(1).alias("one"))
     shared = holders.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
     shared = shared.select("k1", "k2", "keeper").checkpoint()  # written first, so that Spark can split a hot line in the join
-    gone = long_lines.join(shared, ["k1", "k2"]).where("id < keeper").groupBy("id", "version").agg(F.collect_list("at").alias("gone"))
+    gone = long_lines.join(shared, ["k1", "k2"]).where("id < keeper").groupBy("id", "version").agg(F.collect_list("at").alias("__gone"))
+    gone = gone.withColumnsRenamed({"id": "__id", "version": "__of"})
 
     joined = rows.withColumns({"__lines": lines, "__version": version}).join(
-        gone, (F.col(id_col) == F.col("id")) & (F.col("__version") == F.col("version")), "left"
+        gone, (F.col(id_col) == F.col("__id")) & (F.col("__version") == F.col("__of")), "left"
     )
-    stay = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("gone"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__gone"))
     text = F.array_join(F.transform(stay, lambda i: F.get("__lines", i)), "\n")
     return joined.select(
-        *[F.when(F.col("gone").isNull(), F.col(c)).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`") for c in rows.columns],
+        *[F.when(F.col("__gone").isNull(), F.col(c)).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`") for c in rows.columns],
         F.size("__lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size("__gone"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -116,16 +116,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
     document's own if none is smaller.  Texts with fewer words than
     ``shingle`` hash as one shingle; texts without words get fingerprint zero
     and link like others.  Rows with a null id are left out; repeated rows
-    stay.
+    stay.  Ids may be of any type that Spark can order.
 
     Equal fingerprints are reduced to one node before the search, so a group
     of exact copies costs one row.  Texts are read once and never shuffled.
     """
     work_root(docs.sparkSession)
     own = fingerprints(docs.where(F.col(id_col).isNotNull()), shingle, id_col, text_col).checkpoint()
-    nodes = own.groupBy("fingerprint").agg(F.min(id_col).alias("node")).checkpoint()
-    groups = connected_components(link_fingerprints(nodes, max_bits))
-    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    nodes = own.groupBy("fingerprint").agg(F.min(id_col).alias("least")).checkpoint()
+    groups = connected_components(link_fingerprints(nodes.select("fingerprint", F.col("fingerprint").alias("node")), max_bits))
+    grouped = nodes.join(groups, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    named = grouped.join(grouped.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("fingerprint", "component_id")
     return own.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
