@@ -159,7 +159,7 @@ def upsert_winners(prepared: DataFrame, files: DataFrame) -> DataFrame:
 _REWRITTEN_TYPES = r"(BIGINT|DECIMAL|DOUBLE|FLOAT|BOOLEAN|VARIANT|INT|SMALLINT|TINYINT)|: (OBJECT|ARRAY)<"
 
 
-def _as_written(c: str) -> F.Column:
+def as_written(c: str) -> F.Column:
     """A list cell whose field values keep their written text when typed.
 
     Only cells that hold numbers, booleans, objects or lists in a field are
@@ -175,7 +175,7 @@ def accepted_versions(prepared: DataFrame, files: DataFrame) -> DataFrame:
     lines = accepted_lines(prepared).dropDuplicates(list(LINE_KEY)).join(arrived, "export_file")
     return lines.select(
         F.col("raw_id").alias("specimen_id"), _load_key().alias("load_key"), "received_at", "scientific_name",
-        typed_attributes(_as_written("attributedetail")).alias("attributes"),
+        typed_attributes(as_written("attributedetail")).alias("attributes"),
     )
 
 
@@ -186,8 +186,8 @@ def with_typed_lists(catalogue: DataFrame) -> DataFrame:
     kinds = {c: F.col(_kind(c)) for c in RESULT_TEXT_FIELDS + ("attributedetail", "partdetail")}
     return catalogue.select(
         "*",
-        typed_attributes(_as_written("attributedetail")).alias("attributes"),
-        typed_parts(_as_written("partdetail")).alias("parts"),
+        typed_attributes(as_written("attributedetail")).alias("attributes"),
+        typed_parts(as_written("partdetail")).alias("parts"),
         decode_failure_path(text, kinds, ad_v, pd_v).alias("decode_error"),
     )
 
@@ -230,7 +230,7 @@ def typed_elements(prepared: DataFrame) -> DataFrame:
     accepted = accepted_lines(prepared).dropDuplicates(list(LINE_KEY)).select(
         *LINE_KEY,
         F.col("raw_id").alias("collection_object_id"),
-        typed_attributes(_as_written("attributedetail")).alias("attributes"),
-        typed_parts(_as_written("partdetail")).alias("parts"),
+        typed_attributes(as_written("attributedetail")).alias("attributes"),
+        typed_parts(as_written("partdetail")).alias("parts"),
     )
     return element_rows(accepted)

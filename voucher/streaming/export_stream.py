@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from voucher.operators.load import CATALOGUE_COLUMNS, prepare_lines
+from voucher.operators.load import CATALOGUE_COLUMNS, as_written, prepare_lines
 from voucher.operators.nested import typed_attributes
 from voucher.operators.ordering import ranked_counts
 from voucher.session import ship_to_workers, tune
@@ -141,7 +141,7 @@ def run_export_stream(
     records = accepted.select(
         F.col("raw_id").alias("specimen_id"), *_RECORD_FIELDS,
         F.unix_micros("exported_at").alias("exported_us"),
-        typed_attributes(F.col("attributedetail"))["attribute_type"].alias("types"),
+        typed_attributes(as_written("attributedetail"))["attribute_type"].alias("types"),
     )
     ship_to_workers(__name__)
     upserts = records.groupBy("specimen_id").applyInPandasWithState(

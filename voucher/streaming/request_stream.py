@@ -44,10 +44,13 @@ def process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
         # the UTC hour, by instant arithmetic so the session time zone plays no part
         F.timestamp_micros(F.floor(F.unix_micros("submitted_at") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)).alias("window_start"),
     )
-    # A micro-batch is bounded (one log file), so its running maximum is one small sort.
-    earlier = Window.orderBy("rec_us").rangeBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.max("sub_us").over(earlier), F.lit(before).cast("bigint"))
-    judged = rows.select("*", seen.alias("seen_us")).persist()
+    # The latest time received before a row lies in an earlier hour of receipt or earlier in the row's own.
+    rows = rows.withColumn("hour", F.floor(F.col("rec_us") / F.lit(3_600_000_000)))
+    hours = rows.groupBy("hour").agg(F.max("sub_us").alias("latest"))  # a few rows, however many requests
+    hours = hours.select("hour", F.max("latest").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)).alias("before_hour"))
+    earlier = Window.partitionBy("hour").orderBy("rec_us").rangeBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max("sub_us").over(earlier), F.col("before_hour"), F.lit(before).cast("bigint"))
+    judged = rows.join(hours, "hour").select(*rows.columns, seen.alias("seen_us")).persist()
     on_time = judged.where(F.col("seen_us").isNull() | (F.col("sub_us") >= F.col("seen_us") - F.lit(_LATENESS_MICROS)))
     fresh = on_time.dropDuplicates(["request_id"]).select("request_id", "window_start", "attribute_type")
     try:
