@@ -59,6 +59,11 @@ def parse_instant(c: Column) -> Column:
     return instant_from_parts(c, iso_parts(c))
 
 
+def is_full_date(c: Column) -> Column:
+    """Whether a date text names a day: it starts with a full ISO date, or is epoch milliseconds."""
+    return c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}") | (c.rlike(EPOCH_MILLIS_PATTERN) & ~c.rlike("^[0-9]{4}$"))
+
+
 def utc_year(ts: Column) -> Column:
     """Calendar year of an instant in UTC, whatever the session time zone."""
     wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))

@@ -9,7 +9,7 @@ from voucher.functions.dates import utc_instant
 from voucher.operators import audits, links, requests, sketches, suggestions
 from voucher.operators.cleaning import distinct_lines, normalize_cells
 from voucher.operators.load import CATALOGUE_COLUMNS, rejected_lines, upsert_winners
-from voucher.plans.common import catalogue, prepared, raw_lines, start
+from voucher.plans.common import built_once, catalogue, prepared, raw_lines, start
 from voucher.sources import tables
 from voucher.sources.tables import LINE_KEY
 
@@ -58,17 +58,26 @@ def popular_search_terms(spark: SparkSession, root: str) -> DataFrame:
     return requests.popular_search_terms(tables.search_requests(start(spark), root))
 
 
+def search_matches(spark: SparkSession, root: str) -> DataFrame:
+    """What every logged search matches, found once per session for all reports on the log."""
+    return built_once(start(spark), root, "search-matches", lambda: requests.search_matches(catalogue(spark, root), tables.search_requests(spark, root)))
+
+
+def search_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The first page of every logged search, built once per session."""
+    return built_once(start(spark), root, "search-pages", lambda: requests.search_pages(catalogue(spark, root), search_matches(spark, root)))
+
+
 def batch_search_requests(spark: SparkSession, root: str) -> DataFrame:
-    return requests.batch_search(catalogue(spark, root), tables.search_requests(spark, root))
+    return requests.batch_search(search_pages(spark, root), tables.search_requests(spark, root))
 
 
 def request_match_totals(spark: SparkSession, root: str) -> DataFrame:
-    return requests.match_totals(catalogue(spark, root), tables.search_requests(spark, root))
+    return requests.match_totals(search_matches(spark, root), search_pages(spark, root), tables.search_requests(spark, root))
 
 
 def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
-    reqs = tables.search_requests(start(spark), root)
-    return requests.zero_result_searches(requests.match_totals(catalogue(spark, root), reqs), reqs)
+    return requests.zero_result_searches(request_match_totals(spark, root), tables.search_requests(spark, root))
 
 
 def approx_distinct_values_per_type(spark: SparkSession, root: str) -> DataFrame:
