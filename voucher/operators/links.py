@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucher.functions.text import strip_ws
+from voucher.functions.text import WHITESPACE, strip_ws
 from voucher.operators.components import connected_components
 
 # A catalogue-id reference: ASCII letters, colon, ASCII letters, colon, ASCII digits.
@@ -58,3 +58,28 @@ def related_specimen_groups(catalogue: DataFrame, links: DataFrame) -> DataFrame
     return nodes.join(sizes, "component").select(
         F.expr("substring(node, 2)").alias("specimen_id"), F.expr("substring(component, 2)").alias("group_id"), "group_size"
     )
+
+
+def host_parasite_checklist(catalogue: DataFrame, links: DataFrame) -> DataFrame:
+    """Which parasite species were found on which host species: linked pairs of records, and parasites that name their host.
+
+    A link stated by both records counts once.  A named host is the first two
+    words of an attribute of type ``host``.  Records without a species are
+    left out.
+    """
+    records = catalogue.where(strip_ws(F.col("species")) != "")
+    species = records.select("specimen_id", "guid", "species")
+    stated = links.where("relation in ('parasite of', 'host of')").select("specimen_id", "related_guid", "relation").distinct()
+    other = species.select(F.col("specimen_id").alias("other_id"), F.col("guid").alias("related_guid"), F.col("species").alias("other_species"))
+    pairs = stated.join(species.drop("guid"), "specimen_id").join(other, "related_guid").where("specimen_id != other_id")
+    own, others = F.struct(F.col("specimen_id").alias("id"), "species"), F.struct(F.col("other_id").alias("id"), F.col("other_species").alias("species"))
+    is_parasite = F.col("relation") == "parasite of"
+    found = pairs.select(F.when(is_parasite, own).otherwise(others).alias("parasite"), F.when(is_parasite, others).otherwise(own).alias("host")).distinct()
+    linked = found.groupBy(F.col("parasite.species").alias("parasite_species"), F.col("host.species").alias("host_species")).agg(F.count(F.lit(1)).alias("n_links"))
+
+    hosts = F.filter("attributes", lambda e: e["attribute_type"] == "host")
+    words = F.transform(hosts, lambda e: F.filter(F.split(e["attribute_value"], f"[{WHITESPACE}]+"), lambda w: w != ""))
+    names = F.array_distinct(F.transform(F.filter(words, lambda w: F.size(w) > 1), lambda w: F.array_join(F.slice(w, 1, 2), " ")))
+    named = records.select(F.col("species").alias("parasite_species"), F.explode(names).alias("host_species"))
+    named = named.groupBy("parasite_species", "host_species").agg(F.count(F.lit(1)).alias("n_named"))
+    return linked.join(named, ["parasite_species", "host_species"], "full").fillna(0, ["n_links", "n_named"])

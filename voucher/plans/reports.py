@@ -101,6 +101,11 @@ def related_specimen_groups(spark: SparkSession, root: str) -> DataFrame:
     return links.related_specimen_groups(cat, links.related_item_links(cat))
 
 
+def host_parasite_checklist(spark: SparkSession, root: str) -> DataFrame:
+    """Parasite species per host species, from links between records and hosts named in attributes."""
+    return links.host_parasite_checklist(catalogue(spark, root), related_item_links(spark, root))
+
+
 def collection_field_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per collection and catalogue field, how many records fill it."""
     return audits.field_coverage(catalogue(spark, root))
