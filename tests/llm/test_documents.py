@@ -169,6 +169,18 @@ def test_every_licence_rule_matches_its_notice_wrapped_or_not(spark):
     assert {r["doc_id"]: (r["licenses"], [m["sentences"] for m in r["license_rules"]]) for r in found} == want
 
 
+def test_licences_in_notices_as_files_hold_them(spark):
+    notices = [
+        ("/* SPDX-License-Identifier: GPL-2.0-only */\nint x;", ["GPL-2.0-only"]), ("# SPDX-License-Identifier: Apache-2.0 OR MIT\n", ["Apache-2.0 OR MIT"]),
+        ("// SPDX-License-Identifier: ISC", ["ISC"]), ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright", ["GPL-3.0-only"]),
+        (" * This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n"
+         " * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or (at your option) any later version.\n *\n", ["LGPL-2.1-or-later"]),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame([(i, n[0]) for i, n in enumerate(notices)], "doc_id int, text string")).collect()
+    assert {r["doc_id"]: r["licenses"] for r in found} == {i: n[1] for i, n in enumerate(notices)}
+
+
 def test_toxicity_finds_held_out_texts_and_the_exact_neighbours(spark):
     import numpy as np
 

@@ -67,33 +67,57 @@ SENTENCES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
     "cc-by-sa-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "cc0": "Licensed under CC0 1.0.",
-    "spdx-mit": "SPDX-License-Identifier: MIT",
-    "spdx-apache": "SPDX-License-Identifier: Apache-2.0",
-    "spdx-gpl3": "SPDX-License-Identifier: GPL-3.0-or-later",
-    "spdx-bsd3": "SPDX-License-Identifier: BSD-3-Clause",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "gpl2-only": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "version 2 as published by the Free Software Foundation."
+    ),
+    "lgpl21-free": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    ),
+    "lgpl3-free": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "agpl3-free": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0.",
 }
 
-# Each rule: the licence (SPDX identifier), then the sentences that state it, in order.
+# Licences and choices of licences that files name in an SPDX tag.
+TAGGED = (
+    "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "Apache-2.0 OR MIT", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0",
+    "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only",
+    "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MIT OR Apache-2.0", "MPL-2.0", "Unlicense",
+)
+TAGS = {x: "spdx-" + x.lower().replace(".", "-").replace(" ", "-") for x in TAGGED}
+SENTENCES |= {tag: f"SPDX-License-Identifier: {x}" for x, tag in TAGS.items()}
+
+# Each rule: the licence (an SPDX identifier or a choice of them), then the sentences that state it, in order.
 RULES = [
     ("MIT", "mit-grant", "mit-condition", "mit-warranty"),
     ("MIT", "mit-grant", "mit-condition"),
     ("MIT", "mit-notice"),
     ("MIT", "mit-licensed"),
     ("MIT", "mit-project"),
-    ("MIT", "spdx-mit"),
     ("Apache-2.0", "apache-header"),
     ("Apache-2.0", "apache-notice"),
     ("Apache-2.0", "apache-released"),
-    ("Apache-2.0", "spdx-apache"),
     ("GPL-3.0-only", "gpl3-notice"),
     ("GPL-3.0-or-later", "gpl-free", "gpl-warranty"),
     ("GPL-3.0-or-later", "gpl-free"),
-    ("GPL-3.0-or-later", "spdx-gpl3"),
     ("GPL-2.0-or-later", "gpl2-free", "gpl-warranty"),
     ("GPL-2.0-or-later", "gpl2-free"),
     ("BSD-3-Clause", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names"),
     ("BSD-2-Clause", "bsd-grant", "bsd-source", "bsd-binary"),
-    ("BSD-3-Clause", "spdx-bsd3"),
     ("ISC", "isc-grant"),
     ("MPL-2.0", "mpl-header"),
     ("Unlicense", "unlicense"),
@@ -104,6 +128,18 @@ RULES = [
     ("CC-BY-SA-4.0", "cc-by-sa"),
     ("CC-BY-SA-4.0", "cc-by-sa-long"),
     ("CC0-1.0", "cc0"),
+    ("Apache-2.0", "apache-title"),
+    ("GPL-2.0-only", "gpl2-title"),
+    ("GPL-2.0-only", "gpl2-only"),
+    ("GPL-3.0-only", "gpl3-title"),
+    ("LGPL-2.1-only", "lgpl21-title"),
+    ("LGPL-2.1-or-later", "lgpl21-free"),
+    ("LGPL-3.0-only", "lgpl3-title"),
+    ("LGPL-3.0-or-later", "lgpl3-free"),
+    ("AGPL-3.0-only", "agpl3-title"),
+    ("AGPL-3.0-or-later", "agpl3-free"),
+    ("BSL-1.0", "boost-notice"),
+    *TAGS.items(),
 ]
 
 
