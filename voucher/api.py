@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucher.operators import cleaning, facets, load, merge, results, search
+from voucher.operators import cleaning, facets, load, merge, results, search, search_index, uploads
 from voucher.sources import catalogue_store, csv_export
 from voucher.sources.tables import CELL_COLUMNS, LINE_KEY
 
@@ -51,6 +51,16 @@ def upsert_specimens(existing: DataFrame | None, incoming: DataFrame) -> DataFra
     return merge.apply_winners(existing, incoming)
 
 
+def apply_attribute_uploads(spark: SparkSession, table_path: str, uploaded: DataFrame) -> DataFrame:
+    """Add users' uploaded attributes to the catalogue at ``table_path``, each once; returns their outcomes."""
+    return uploads.apply_uploads(spark, table_path, uploaded)
+
+
+def index_repairs(index: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Records that a search index lacks or holds in another state than the catalogue."""
+    return search_index.index_repairs(index, catalogue)
+
+
 def split_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) checked lines; rejected ones carry reject_reason."""
     prepared = load.prepare_lines(lines)

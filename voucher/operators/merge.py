@@ -16,6 +16,8 @@ over the (few) files that carry each id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,18 +57,26 @@ def apply_winners(current: DataFrame | None, winners: DataFrame) -> DataFrame:
     return store.latest_records(current.unionByName(winners))
 
 
-def _commit(spark: SparkSession, root: str, version: int, prepared: DataFrame, files: DataFrame, names: list[str]) -> None:
-    """Commit the records of checked lines on top of ``version``.
+def commit_records(
+    spark: SparkSession, root: str, version: int, records: DataFrame, names: Sequence[str] = (),
+    rejects: DataFrame | None = None, uploads: DataFrame | None = None,
+) -> None:
+    """Commit changed records on top of ``version``.
 
     Only these records are written.  After ``MERGE_AFTER`` such commits one
     writes the whole table, so readers combine a bounded number of folders.
     """
-    winners, rejects = winners_and_rejects(prepared, files)
     parts = len(store.version_parts(spark, root, version))
     adds = 0 < parts < MERGE_AFTER
     if not adds:
-        winners = apply_winners(store.read_version(spark, root, version), winners)
-    store.write_version(spark, root, version + 1, winners, names, rejects, adds)
+        records = apply_winners(store.read_version(spark, root, version), records)
+    store.write_version(spark, root, version + 1, records, list(names), rejects, adds, uploads)
+
+
+def _commit(spark: SparkSession, root: str, version: int, prepared: DataFrame, files: DataFrame, names: list[str]) -> None:
+    """Commit the records of checked lines, with the lines refused."""
+    winners, rejects = winners_and_rejects(prepared, files)
+    commit_records(spark, root, version, winners, names, rejects)
 
 
 def merge_file(spark: SparkSession, root: str, export_file: str, prepared: DataFrame, files: DataFrame) -> bool:

@@ -5,6 +5,7 @@ Layout under one root folder (shared storage on a cluster):
 * ``versions/<attempt>/`` ... -- the rows a commit brings: a whole table, or
   records that add to the versions before it;
 * ``quarantine/<attempt>/`` -- the lines that the same load refused;
+* ``uploads/<attempt>/`` -- what became of uploaded attributes;
 * ``commits/`` -- a JSON commit log, one small record per version naming its
   folders and the export files it merged.
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from voucher.sources.tables import LINE_KEY
 
-COMMIT_SCHEMA = "version long, files array<string>, folder string, adds boolean, has_rejects boolean"
+COMMIT_SCHEMA = "version long, files array<string>, folder string, adds boolean, has_rejects boolean, has_uploads boolean"
+UPLOAD_SCHEMA = "upload_id long, status string, specimen_id string, pos int, attribute_value string"
 LOAD_ORDER = ("exported_at", *LINE_KEY)
 
 
@@ -46,6 +48,10 @@ def quarantine_path(root: str, folder: str) -> str:
     return os.path.join(root, "quarantine", folder)
 
 
+def uploads_path(root: str, folder: str) -> str:
+    return os.path.join(root, "uploads", folder)
+
+
 def path_not_found(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
@@ -72,9 +78,14 @@ def committed_state(spark: SparkSession, root: str) -> tuple[int, set[str]]:
 
 
 def latest_records(records: DataFrame) -> DataFrame:
-    """Of each specimen_id the record that is last in load order."""
+    """Of each specimen_id the record that is last in load order.
+
+    Of two records from one line, the one with more attributes stays: users
+    added to it since.
+    """
     rest = [c for c in records.columns if c != "specimen_id"]
-    last = records.groupBy("specimen_id").agg(F.max_by(F.struct(*rest), F.struct(*LOAD_ORDER)).alias("w"))
+    order = [*LOAD_ORDER, *[F.length(c) for c in rest if c == "attributedetail"]]
+    last = records.groupBy("specimen_id").agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("w"))
     return last.select("specimen_id", "w.*").select(records.columns)
 
 
@@ -104,9 +115,10 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def write_version(
-    spark: SparkSession, root: str, version: int, rows: DataFrame, files: list[str], rejects: DataFrame | None = None, adds: bool = False
+    spark: SparkSession, root: str, version: int, rows: DataFrame, files: list[str], rejects: DataFrame | None = None, adds: bool = False,
+    uploads: DataFrame | None = None,
 ) -> None:
-    """Write a version's rows and refused lines, then the commit record that makes them visible.
+    """Write a version's rows, refused lines and upload outcomes, then the commit record that makes them visible.
 
     With ``adds`` the rows are records that join those of the version before.
     """
@@ -114,7 +126,9 @@ def write_version(
     rows.write.parquet(version_path(root, folder))
     if rejects is not None:
         rejects.write.parquet(quarantine_path(root, folder))
-    record = spark.createDataFrame([(version, files, folder, adds, rejects is not None)], COMMIT_SCHEMA)
+    if uploads is not None:
+        uploads.withColumn("version", F.lit(version).cast("long")).write.parquet(uploads_path(root, folder))
+    record = spark.createDataFrame([(version, files, folder, adds, rejects is not None, uploads is not None)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(_commits(root))
 
 
@@ -122,3 +136,13 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     """Every refused line of the committed loads once, or None where nothing was loaded."""
     folders = [r.folder for r in commit_log(spark, root).where("has_rejects").select("folder").collect()]
     return spark.read.parquet(*[quarantine_path(root, f) for f in folders]).dropDuplicates(list(LINE_KEY)) if folders else None
+
+
+def read_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The latest outcome of every upload tried so far (none for a store without uploads)."""
+    folders = [r.folder for r in commit_log(spark, root).where("has_uploads").select("folder").collect()]
+    if not folders:
+        return spark.createDataFrame([], UPLOAD_SCHEMA)
+    rows = spark.read.schema(UPLOAD_SCHEMA + ", version long").parquet(*[uploads_path(root, f) for f in folders])
+    outcome = F.struct("status", "specimen_id", "pos", "attribute_value")
+    return rows.groupBy("upload_id").agg(F.max_by(outcome, "version").alias("w")).select("upload_id", "w.*")
