@@ -1,6 +1,6 @@
 """Merging export files into a versioned catalogue, one commit per file.
 
-``merge_file`` commits the records of one delivered file: each accepted line
+``merge_all`` commits the records of one delivered file at a time: each accepted line
 inserts or wholly replaces the record of its raw id (the file's last line per
 id wins), ids the file lacks are kept, rejected lines change nothing and go to
 the quarantine.  A commit writes the file's own records, not the catalogue.  A file already named in the
@@ -17,6 +17,7 @@ over the (few) files that carry each id.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from voucher.operators.load import (
     upsert_winners,
     with_load_order,
 )
+from voucher.session import new_work_dir
 from voucher.sources import catalogue_store as store
 from voucher.sources.tables import LINE_KEY
 
@@ -79,30 +81,30 @@ def _commit(spark: SparkSession, root: str, version: int, prepared: DataFrame, f
     commit_records(spark, root, version, winners, names, rejects)
 
 
-def merge_file(spark: SparkSession, root: str, export_file: str, prepared: DataFrame, files: DataFrame) -> bool:
-    """Merge one file's checked lines as one commit; False when it was merged before."""
-    version, merged = store.committed_state(spark, root)
-    if export_file in merged:
-        return False
-    _commit(spark, root, version, prepared, files, [export_file])
-    return True
-
-
 def files_in_load_order(files: DataFrame) -> list[str]:
     """Manifest file names by (exported_at, export_file); one short row per file."""
     ordered = files.dropDuplicates(["export_file"]).orderBy("exported_at", "export_file").select("export_file")
     return [r.export_file for r in ordered.collect()]
 
 
+def _lines_by_file(spark: SparkSession, prepared: DataFrame, names: list[str]) -> DataFrame:
+    """The named files' lines, written to a folder for each file, so that merging one reads no other's lines."""
+    lines = prepared.where(F.col("export_file").isin(names)).withColumn("file_id", F.crc32("export_file"))
+    path = new_work_dir(spark, "lines-by-file")
+    lines.repartitionByRange(*LINE_KEY).write.partitionBy("file_id").parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
 def merge_all(spark: SparkSession, root: str, prepared: DataFrame, files: DataFrame, stop_after: int | None = None) -> int:
     """Merge the checked lines of every file not yet committed, in load order; returns files merged now."""
-    done = 0
-    for name in files_in_load_order(files):
-        if stop_after is not None and done >= stop_after:
-            break
-        if merge_file(spark, root, name, prepared.where(F.col("export_file") == F.lit(name)), files):
-            done += 1
-    return done
+    version, merged = store.committed_state(spark, root)
+    pending = [name for name in files_in_load_order(files) if name not in merged][:stop_after]
+    if pending:
+        lines = _lines_by_file(spark, prepared, pending)
+        for done, name in enumerate(pending):
+            own = lines.where((F.col("file_id") == crc32(name.encode())) & (F.col("export_file") == name))
+            _commit(spark, root, version + done, own, files, [name])
+    return len(pending)
 
 
 def catalogue_changes(prepared: DataFrame, files: DataFrame) -> DataFrame:

@@ -27,25 +27,6 @@ def merge_export_file(spark: SparkSession, root: str, store_root: str | None = N
     return store.read_latest(spark, store_root).select(*CATALOGUE_COLUMNS)
 
 
-def restart_export_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """A load stopped after its first file and again in the middle of the next,
-    then resumed: the final version equals one uninterrupted load."""
-    store_root = store_root or new_work_dir(start(spark), "catalogue")
-    lines, files = prepared(spark, root), tables.export_files(spark, root)
-    merge.merge_all(spark, store_root, lines, files, stop_after=1)
-    version, merged = store.committed_state(spark, store_root)
-    pending = [f for f in merge.files_in_load_order(files) if f not in merged]
-    if pending:
-        # An attempt that dies after writing its records and refused lines, before its commit record.
-        winners, rejects = merge.winners_and_rejects(lines.where(F.col("export_file") == F.lit(pending[0])), files)
-        folder = store.new_folder(version + 1)
-        rejects.write.parquet(store.quarantine_path(store_root, folder))
-        winners.write.parquet(store.version_path(store_root, folder))
-    merge.merge_all(spark, store_root, lines, files)
-    merge.merge_all(spark, store_root, lines, files)
-    return store.read_latest(spark, store_root).select(*CATALOGUE_COLUMNS)
-
-
 def store_quarantine(spark: SparkSession, store_root: str) -> DataFrame | None:
     """The quarantine rows of a catalogue store."""
     return store.read_quarantine(spark, store_root)

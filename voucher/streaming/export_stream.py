@@ -14,11 +14,11 @@ Two streaming queries read the same folder of export-line files:
   A win emits the new record and facet deltas: -1 for each attribute type of
   the replaced line, +1 for each of the new one.
 
-``foreachBatch`` appends the upserts to a change log (one folder per batch,
-rewritten whole if the batch is replayed) and adds the deltas to the
-attribute type counts, a small table committed as a new version per batch.
-Each batch therefore costs work in proportion to the batch, not to the
-catalogue.  Readers take, per id, the latest entry of the change log.
+``foreachBatch`` commits the upserts to a catalogue store, once even if the
+batch is replayed, and adds the deltas to the attribute type counts, a small
+table committed as a new version per batch.  A commit writes the batch's
+records only; every twentieth or so writes the whole catalogue, so readers
+combine few folders however long the stream runs.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from voucher.operators import merge
 from voucher.operators.load import CATALOGUE_COLUMNS, as_written, prepare_lines
 from voucher.operators.nested import typed_attributes
 from voucher.operators.ordering import ranked_counts
@@ -50,7 +51,7 @@ STATE_SCHEMA = StructType([
 
 def _paths(root: str) -> dict[str, str]:
     return {
-        "changes": os.path.join(root, "catalogue_changes"),
+        "catalogue": os.path.join(root, "catalogue"),
         "quarantine": os.path.join(root, "quarantine"),
         "facet": os.path.join(root, "facet"),
         "catalogue_checkpoint": os.path.join(root, "checkpoint", "catalogue"),
@@ -95,11 +96,13 @@ def _output_schema(records: DataFrame) -> StructType:
 
 
 def _apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Append the batch's upserts to the change log and add its deltas to the facet."""
+    """Commit the batch's upserts to the catalogue and add its deltas to the facet."""
     paths = _paths(root)
     batch = batch.persist()
-    records = batch.where(F.col("kind") == "record").select("specimen_id", *_RECORD_FIELDS, "exported_us")
-    records.write.mode("overwrite").parquet(os.path.join(paths["changes"], f"batch={batch_id:09d}"))
+    version, done = store.committed_state(spark, paths["catalogue"])
+    if str(batch_id) not in done:
+        records = batch.where(F.col("kind") == "record").select(*CATALOGUE_COLUMNS, F.timestamp_micros("exported_us").alias("exported_at"))
+        merge.commit_records(spark, paths["catalogue"], version, records, [str(batch_id)])
     deltas = batch.where(F.col("kind") == "delta").groupBy("attribute_type").agg(F.sum("delta").alias("delta"))
     version, _ = store.committed_state(spark, paths["facet"])
     # A replayed batch finds its own commit as the latest; start from the one before it.
@@ -168,11 +171,8 @@ def _rejected_with_cells(lines: DataFrame) -> DataFrame:
 
 
 def streamed_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """The current catalogue: per id, the latest entry of the change log in load order."""
-    changes = spark.read.parquet(_paths(root)["changes"]).drop("batch")
-    key = F.struct("exported_us", "export_file", "line_no")
-    latest = changes.groupBy("specimen_id").agg(F.max_by(F.struct(*_RECORD_FIELDS), key).alias("r"))
-    return latest.select("specimen_id", *[F.col("r." + c).alias(c) for c in _RECORD_FIELDS])
+    """The catalogue after the batches committed so far."""
+    return store.read_latest(spark, _paths(root)["catalogue"]).select(*CATALOGUE_COLUMNS)
 
 
 def streamed_quarantine(spark: SparkSession, root: str) -> DataFrame:
