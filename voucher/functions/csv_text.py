@@ -39,15 +39,6 @@ def record_cells(record: Column) -> Column:
     return F.transform(split_outside_quotes(record, ","), cell_value)
 
 
-def file_records(content: Column) -> Column:
-    """The records of a whole CSV text, header first.
-
-    A leading byte-order mark and empty lines are left out; CRLF becomes LF.
-    """
-    text = F.replace(F.regexp_replace(content, "^" + BYTE_ORDER_MARK, ""), F.lit("\r\n"), F.lit("\n"))
-    return F.filter(split_outside_quotes(text, "\n"), lambda r: r != "")
-
-
 def named_cells(header: Column, cells: Column) -> Column:
     """array<struct<column_no, column_name, value>>: one entry per header column.
 

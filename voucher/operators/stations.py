@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucher.functions.csv_text import cell_of, file_records, named_cells, record_cells
+from voucher.functions.csv_text import cell_of, named_cells, record_cells
+from voucher.functions.file_records import RECORDS_SCHEMA, file_records
 from voucher.functions.json_cells import with_json_cells
 from voucher.functions.text import normalize_cell
 from voucher.operators.load import prepare_lines
+from voucher.session import ship_to_workers
 from voucher.sources.tables import CELL_COLUMNS
 
 
@@ -19,11 +21,13 @@ def station_lines(deliveries: DataFrame) -> DataFrame:
     under their header names) and ``raw_delivery_no``.  Records go to tasks
     one by one after the split, so a large file is checked by many tasks.
     """
-    files = deliveries.dropDuplicates(["delivery_no"]).select("delivery_no", file_records(F.col("content")).alias("records"))
-    records = files.select(
-        "delivery_no", record_cells(F.get("records", F.lit(0))).alias("header"), F.posexplode("records").alias("line_no", "record")
-    ).where("line_no > 0").repartition("delivery_no", "line_no")
-    cells = records.select("delivery_no", "line_no", "header", record_cells(F.col("record")).alias("cells"))
+    ship_to_workers(file_records.__module__)
+    files = deliveries.select(F.col("delivery_no").cast("bigint"), F.col("content").cast("binary"))
+    # Copies are dropped record by record, so that no whole file is moved.
+    records = files.mapInArrow(file_records, RECORDS_SCHEMA).dropDuplicates(["delivery_no", "line_no"]).select(
+        F.col("delivery_no").cast(deliveries.schema["delivery_no"].dataType).alias("delivery_no"), "line_no", "header", "record"
+    )
+    cells = records.select("delivery_no", "line_no", record_cells(F.col("header")).alias("header"), record_cells(F.col("record")).alias("cells"))
     named = cells.select("*", named_cells(F.col("header"), F.col("cells")).alias("named"))
     surplus = F.slice("cells", F.size("header") + 1, F.greatest(F.size("cells") - F.size("header"), F.lit(0)))
     return prepare_lines(
