@@ -16,6 +16,8 @@ two columns and broadcast only under a proven row bound.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,16 +143,17 @@ _CARRIED = tuple(c for c in CATALOGUE_COLUMNS if c != "specimen_id") + tuple(_ki
 )
 
 
-def upsert_winners(prepared: DataFrame, files: DataFrame) -> DataFrame:
-    """Last accepted line per raw id in load order, as flat columns.
+def upsert_winners(prepared: DataFrame, files: DataFrame, carried: Sequence[str] = _CARRIED, per_file: bool = False) -> DataFrame:
+    """Last accepted line per raw id in load order, as specimen_id and the ``carried`` columns.
 
     One aggregation keyed by raw_id; identical repeated lines tie on the
-    load key and carry equal values, so whichever is kept is the same.
+    load key and carry equal values, so whichever is kept is the same.  With
+    ``per_file`` each file keeps its own last line of an id.
     """
     ordered = with_load_order(accepted_lines(prepared), files)
-    payload = F.struct(*[F.col(c) for c in _CARRIED])
-    won = ordered.groupBy(F.col("raw_id").alias("specimen_id")).agg(F.max_by(payload, _load_key()).alias("w"))
-    return won.select("specimen_id", *[F.col("w." + c).alias(c) for c in _CARRIED])
+    keys = [F.col("raw_id").alias("specimen_id"), *(["export_file"] if per_file else [])]
+    won = ordered.groupBy(*keys).agg(F.max_by(F.struct(*carried), _load_key()).alias("w"))
+    return won.select("specimen_id", *[F.col("w." + c).alias(c) for c in carried])
 
 
 # Field types in a list cell's variant schema that Spark's JSON reader would

@@ -3,7 +3,8 @@
 ``merge_all`` commits the records of one delivered file at a time: each accepted line
 inserts or wholly replaces the record of its raw id (the file's last line per
 id wins), ids the file lacks are kept, rejected lines change nothing and go to
-the quarantine.  A commit writes the file's own records, not the catalogue.  A file already named in the
+the quarantine.  The records of all files to merge are written together, and
+each commit makes one more file's count.  A file already named in the
 commit log is skipped, so merging twice changes nothing, and an interrupted
 merge leaves no commit, so the next run simply redoes that file.
 
@@ -17,7 +18,6 @@ over the (few) files that carry each id.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,6 @@ from voucher.operators.load import (
     upsert_winners,
     with_load_order,
 )
-from voucher.session import new_work_dir
 from voucher.sources import catalogue_store as store
 from voucher.sources.tables import LINE_KEY
 
@@ -38,9 +37,9 @@ from voucher.sources.tables import LINE_KEY
 MERGE_AFTER = 20
 
 
-def winners_and_rejects(prepared: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(winning records of the accepted lines, the rejected lines)."""
-    winners = upsert_winners(prepared, files).select(*CATALOGUE_COLUMNS, "exported_at")
+def winners_and_rejects(prepared: DataFrame, files: DataFrame, per_file: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(winning records of the accepted lines, of each file with ``per_file``; the rejected lines)."""
+    winners = upsert_winners(prepared, files, [*CATALOGUE_COLUMNS[1:], "exported_at"], per_file)
     rejects = rejected_lines(prepared).select(*LINE_KEY, F.col("raw_id").alias("collection_object_id"), "reject_reason")
     return winners, rejects
 
@@ -87,23 +86,34 @@ def files_in_load_order(files: DataFrame) -> list[str]:
     return [r.export_file for r in ordered.collect()]
 
 
-def _lines_by_file(spark: SparkSession, prepared: DataFrame, names: list[str]) -> DataFrame:
-    """The named files' lines, written to a folder for each file, so that merging one reads no other's lines."""
-    lines = prepared.where(F.col("export_file").isin(names)).withColumn("file_id", F.crc32("export_file"))
-    path = new_work_dir(spark, "lines-by-file")
-    lines.repartitionByRange(*LINE_KEY).write.partitionBy("file_id").parquet(path)
-    return spark.read.schema(lines.schema).parquet(path)
-
-
 def merge_all(spark: SparkSession, root: str, prepared: DataFrame, files: DataFrame, stop_after: int | None = None) -> int:
-    """Merge the checked lines of every file not yet committed, in load order; returns files merged now."""
+    """Merge the checked lines of every file not yet committed, in load order; returns files merged now.
+
+    All files' records are found and written in one pass, so a commit costs
+    little more than its record in the log.  One writes the whole table when
+    the commits since the last such table are ``MERGE_AFTER`` or more and make up
+    half of all: that is rare enough for many files, and readers still meet
+    few folders.
+    """
     version, merged = store.committed_state(spark, root)
     pending = [name for name in files_in_load_order(files) if name not in merged][:stop_after]
-    if pending:
-        lines = _lines_by_file(spark, prepared, pending)
-        for done, name in enumerate(pending):
-            own = lines.where((F.col("file_id") == crc32(name.encode())) & (F.col("export_file") == name))
-            _commit(spark, root, version + done, own, files, [name])
+    if not pending:
+        return 0
+    parts, folder = len(store.version_parts(spark, root, version)), store.new_folder(version + 1)
+    lines = prepared.where(F.col("export_file").isin(pending))
+    records, rejects = (
+        store.write_rows(spark, path(root, folder), rows)
+        for path, rows in zip((store.version_path, store.quarantine_path), winners_and_rejects(lines, files, per_file=True), strict=True)
+    )
+    for name in pending:
+        if parts >= max(MERGE_AFTER, version / 2):
+            own = F.col("export_file") == name
+            whole = apply_winners(store.read_version(spark, root, version), records.where(own))
+            store.write_version(spark, root, version + 1, whole, [name], rejects.where(own))
+            parts = 0
+        else:
+            store.commit(spark, root, version + 1, [name], folder, adds=True, has_rejects=True, shared=True)
+        version, parts = version + 1, parts + 1
     return len(pending)
 
 

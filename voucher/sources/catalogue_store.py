@@ -3,7 +3,8 @@
 Layout under one root folder (shared storage on a cluster):
 
 * ``versions/<attempt>/`` ... -- the rows a commit brings: a whole table, or
-  records that add to the versions before it;
+  records that add to the versions before it; several commits can share a
+  folder, of which each brings its own files' rows;
 * ``quarantine/<attempt>/`` -- the lines that the same load refused;
 * ``uploads/<attempt>/`` -- what became of uploaded attributes;
 * ``commits/`` -- a JSON commit log, one small record per version naming its
@@ -19,6 +20,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from voucher.sources.tables import LINE_KEY
 
-COMMIT_SCHEMA = "version long, files array<string>, folder string, adds boolean, has_rejects boolean, has_uploads boolean"
+COMMIT_SCHEMA = "version long, files array<string>, folder string, adds boolean, has_rejects boolean, has_uploads boolean, shared boolean"
 UPLOAD_SCHEMA = "upload_id long, status string, specimen_id string, pos int, attribute_value string"
 LOAD_ORDER = ("exported_at", *LINE_KEY)
 
@@ -104,10 +108,21 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame | No
     parts = version_parts(spark, root, version)
     if not parts:
         return None
-    rows = spark.read.parquet(*[version_path(root, r.folder) for r in parts])
+    rows = _committed_rows(spark, root, parts, version_path)
     return rows if len(parts) == 1 else latest_records(rows)
 
 
+def _committed_rows(spark: SparkSession, root: str, commits: list[Row], path: Callable[[str, str], str]) -> DataFrame:
+    """The rows that these commits bring; of a shared folder only those of committed files count."""
+    own, shared = [path(root, r.folder) for r in commits if not r.shared], defaultdict(list)
+    for r in commits:
+        if r.shared:
+            shared[path(root, r.folder)] += r.files
+    tables = [spark.read.parquet(*own)] if own else []
+    tables += [spark.read.parquet(p).where(F.col("export_file").isin(files)) for p, files in shared.items()]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed catalogue, or None for an empty store."""
     version, _ = committed_state(spark, root)
@@ -128,14 +143,28 @@ def write_version(
         rejects.write.parquet(quarantine_path(root, folder))
     if uploads is not None:
         uploads.withColumn("version", F.lit(version).cast("long")).write.parquet(uploads_path(root, folder))
-    record = spark.createDataFrame([(version, files, folder, adds, rejects is not None, uploads is not None)], COMMIT_SCHEMA)
+    commit(spark, root, version, files, folder, adds, rejects is not None, uploads is not None)
+
+
+def write_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Write rows to a new folder and read them from there."""
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def commit(
+    spark: SparkSession, root: str, version: int, files: list[str], folder: str, adds: bool, has_rejects: bool,
+    has_uploads: bool = False, shared: bool = False,
+) -> None:
+    """Write the commit record that makes a folder's rows visible, with ``shared`` only those of its files."""
+    record = spark.createDataFrame([(version, files, folder, adds, has_rejects, has_uploads, shared)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(_commits(root))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     """Every refused line of the committed loads once, or None where nothing was loaded."""
-    folders = [r.folder for r in commit_log(spark, root).where("has_rejects").select("folder").collect()]
-    return spark.read.parquet(*[quarantine_path(root, f) for f in folders]).dropDuplicates(list(LINE_KEY)) if folders else None
+    commits = commit_log(spark, root).where("has_rejects").collect()
+    return _committed_rows(spark, root, commits, quarantine_path).dropDuplicates(list(LINE_KEY)) if commits else None
 
 
 def read_uploads(spark: SparkSession, root: str) -> DataFrame:
