@@ -4,6 +4,7 @@ import tempfile
 from datetime import datetime
 
 from voucher.operators import facets, load
+from voucher.sources import catalogue_store as store
 from voucher.streaming import export_stream
 
 
@@ -25,3 +26,18 @@ def test_types_keep_their_written_text_and_replaced_records_stop_counting(spark)
     want = facets.attribute_type_facet(load.build_catalogue(spark.createDataFrame(first + second, schema), files))
     found = {tuple(r) for r in export_stream.streamed_facet(spark, root).collect()}
     assert found == {tuple(r) for r in want.collect()} and {r[0]: r[1] for r in found} == {"1.50": 2, "[1, 2]": 1, "sex": 2, "age": 1}
+
+
+def test_waiting_files_share_a_batch_and_a_late_file_replaces_nothing_newer(spark):
+    cells = {c: None for c in load.CELL_COLUMNS}
+    schema = "export_file string, line_no long, trailing_cells string, " + ", ".join(f"{c} string" for c in cells)
+    files = spark.createDataFrame([(n, datetime(2024, m, 1)) for m, n in enumerate("abcd", 1)], "export_file string, exported_at timestamp")
+    arrived, root = tempfile.mkdtemp(prefix="arrived-"), tempfile.mkdtemp(prefix="stream-")
+    for names in ("bdc", "a"):
+        for name in names:
+            row = {"export_file": name, "line_no": 1, "trailing_cells": None} | cells | {"collection_object_id": "1", "species": name, "attributedetail": f'[{{"attribute_type": "{name}", "attribute_value": "x"}}]'}
+            spark.createDataFrame([tuple(row.values())], schema).coalesce(1).write.mode("append").parquet(arrived)
+        export_stream.run_export_stream(spark, arrived, files, root)
+    assert [r.species for r in export_stream.streamed_catalogue(spark, root).collect()] == ["d"]
+    assert [tuple(r)[:2] for r in export_stream.streamed_facet(spark, root).collect()] == [("d", 1)]
+    assert store.committed_state(spark, f"{root}/catalogue")[0] == 2

@@ -6,19 +6,18 @@ Two streaming queries read the same folder of export-line files:
   the batch load), keeps the rejected ones with their raw cells, drops
   copies of a line already seen (a small state of rejected line keys) and
   appends them to a Parquet sink, exactly once through the sink's log;
-* the catalogue query keeps, in Spark's state store, one small state per
-  record id: the load key (exported_at, export_file, line_no) of its
-  current line and that line's attribute types.  ``applyInPandasWithState``
-  compares each batch's lines of an id with that state; only a line later in
-  load order wins, so a file that arrives late never overwrites newer data.
-  A win emits the new record and facet deltas: -1 for each attribute type of
-  the replaced line, +1 for each of the new one.
-
-``foreachBatch`` commits the upserts to a catalogue store, once even if the
-batch is replayed, and adds the deltas to the attribute type counts, a small
+* the catalogue query finds each batch's last line per record id and compares
+  it with the record that the catalogue store holds; only a line later in load
+  order (exported_at, export_file, line_no) wins, so a file that arrives late
+  never overwrites newer data.  A win changes the facet: -1 for each attribute
+  type of the replaced record, +1 for each of the new one.
+
+``foreachBatch`` commits the upserts to the store, once even if the
+batch is replayed, and adds the changes to the attribute type counts, a small
 table committed as a new version per batch.  A commit writes the batch's
 records only; every twentieth or so writes the whole catalogue, so readers
-combine few folders however long the stream runs.
+combine few folders however long the stream runs.  A batch takes all waiting
+files up to a number of bytes, so many small files need few batches.
 """
 
 from __future__ import annotations
@@ -27,26 +26,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from voucher.operators import merge
 from voucher.operators.load import CATALOGUE_COLUMNS, as_written, prepare_lines
 from voucher.operators.nested import typed_attributes
 from voucher.operators.ordering import ranked_counts
-from voucher.session import ship_to_workers, tune
+from voucher.session import tune
 from voucher.sources import catalogue_store as store
 from voucher.sources.tables import LINE_KEY
 
 RAW_QUARANTINE_CELLS = ("collection_object_id", "guid", "dec_lat", "dec_long", "began_date", "attributedetail", "partdetail")
 _RECORD_FIELDS = tuple(c for c in CATALOGUE_COLUMNS if c != "specimen_id")
 
-STATE_SCHEMA = StructType([
-    StructField("exported_us", LongType()),
-    StructField("export_file", StringType()),
-    StructField("line_no", LongType()),
-    StructField("types", ArrayType(StringType())),
-])
+BATCH_BYTES = 256 * 1024 * 1024
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -59,51 +51,28 @@ def _paths(root: str) -> dict[str, str]:
     }
 
 
-def _upsert_state(key, batches, state):
-    """Per record id: keep the line latest in load order; emit the record and facet deltas."""
-    import warnings
-
-    import pandas as pd
-
-    # Record rows and delta rows leave different columns empty; the worker's
-    # concatenation of them warns about a future pandas dtype rule.
-    warnings.filterwarnings("ignore", message="The behavior of DataFrame concatenation", category=FutureWarning)
-
-    lines = pd.concat(list(batches), ignore_index=True)
-    order = ["exported_us", "export_file", "line_no"]
-    lines = lines.sort_values(order, kind="mergesort")
-    last = lines.iloc[-1]
-    new_key = (int(last["exported_us"]), str(last["export_file"]), int(last["line_no"]))
-    old_types: list = []
-    if state.exists:
-        old = state.get
-        old_key = (int(old[0]), str(old[1]), int(old[2]))
-        if new_key <= old_key:
-            return
-        old_types = list(old[3]) if old[3] is not None else []
-    new_types = [t for t in (last["types"] if last["types"] is not None else []) if t is not None]
-    state.update((new_key[0], new_key[1], new_key[2], new_types))
-    record = {c: last[c] for c in lines.columns if c != "types"}
-    rows = [dict(record, kind="record", attribute_type=None, delta=0)]
-    rows += [dict(kind="delta", specimen_id=key[0], attribute_type=t, delta=-1) for t in old_types]
-    rows += [dict(kind="delta", specimen_id=key[0], attribute_type=t, delta=1) for t in new_types]
-    yield pd.DataFrame(rows)
-
-
-def _output_schema(records: DataFrame) -> StructType:
-    fields = [StructField("kind", StringType())] + [f for f in records.schema.fields if f.name != "types"]
-    return StructType(fields + [StructField("attribute_type", StringType()), StructField("delta", LongType())])
+def _winners(last: DataFrame, current: DataFrame | None) -> DataFrame:
+    """Of a batch's last lines those that become their id's record, with the attribute types (``old_types``) of the record replaced."""
+    if current is None:
+        return last.withColumn("old_types", F.lit(None).cast("array<string>"))
+    order = F.struct(*store.LOAD_ORDER)
+    # Only ids in the batch leave the scan of the stored records.
+    held = store.latest_records(current.join(last.select("specimen_id"), "specimen_id", "left_semi"))
+    held = held.select("specimen_id", order.alias("held"), F.col("types").alias("old_types"))
+    return last.join(held, "specimen_id", "left").where(F.col("held").isNull() | (order > F.col("held"))).drop("held")
 
 
 def _apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Commit the batch's upserts to the catalogue and add its deltas to the facet."""
+    """Commit the batch's upserts to the catalogue and its changes to the facet."""
     paths = _paths(root)
-    batch = batch.persist()
     version, done = store.committed_state(spark, paths["catalogue"])
-    if str(batch_id) not in done:
-        records = batch.where(F.col("kind") == "record").select(*CATALOGUE_COLUMNS, F.timestamp_micros("exported_us").alias("exported_at"))
-        merge.commit_records(spark, paths["catalogue"], version, records, [str(batch_id)])
-    deltas = batch.where(F.col("kind") == "delta").groupBy("attribute_type").agg(F.sum("delta").alias("delta"))
+    replayed = str(batch_id) in done  # then its commit is the latest
+    last = store.latest_records(batch).persist()
+    won = _winners(last, store.read_version(spark, paths["catalogue"], version - replayed)).persist()
+    if not replayed:
+        merge.commit_records(spark, paths["catalogue"], version, won.drop("old_types"), [str(batch_id)])
+    changes = [won.select(F.explode(c).alias("attribute_type"), F.lit(n).alias("delta")) for c, n in (("types", 1), ("old_types", -1))]
+    deltas = changes[0].unionByName(changes[1]).where("attribute_type is not null").groupBy("attribute_type").agg(F.sum("delta").alias("delta"))
     version, _ = store.committed_state(spark, paths["facet"])
     # A replayed batch finds its own commit as the latest; start from the one before it.
     done = {r.version: r.files for r in store.commit_log(spark, paths["facet"]).collect()}
@@ -115,11 +84,12 @@ def _apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
         deltas = deltas.unionByName(counts.select("attribute_type", F.col("n_elements").alias("delta")))
     new_counts = deltas.groupBy("attribute_type").agg(F.sum("delta").alias("n_elements")).where(F.col("n_elements") > 0)
     store.write_version(spark, paths["facet"], base + 1, new_counts, [str(batch_id)])
-    batch.unpersist()
+    won.unpersist()
+    last.unpersist()
 
 
 def run_export_stream(
-    spark: SparkSession, lines_dir: str, files: DataFrame, root: str, max_files_per_trigger: int = 1
+    spark: SparkSession, lines_dir: str, files: DataFrame, root: str, max_bytes_per_trigger: int = BATCH_BYTES
 ) -> None:
     """Stream every export-line file under ``lines_dir`` into the tables under ``root``.
 
@@ -132,7 +102,7 @@ def run_export_stream(
     manifest = files.select("export_file", "exported_at").dropDuplicates(["export_file"])
 
     def source() -> DataFrame:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_dir)
+        return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(lines_dir)
 
     quarantine = _rejected_with_cells(source())
     q1 = (
@@ -143,15 +113,11 @@ def run_export_stream(
     accepted = prepare_lines(source()).where(F.col("reject_reason").isNull()).join(manifest, "export_file", "left")
     records = accepted.select(
         F.col("raw_id").alias("specimen_id"), *_RECORD_FIELDS,
-        F.unix_micros("exported_at").alias("exported_us"),
+        "exported_at",
         typed_attributes(as_written("attributedetail"))["attribute_type"].alias("types"),
     )
-    ship_to_workers(__name__)
-    upserts = records.groupBy("specimen_id").applyInPandasWithState(
-        _upsert_state, _output_schema(records), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     q2 = (
-        upserts.writeStream.foreachBatch(lambda df, batch_id: _apply_batch(spark, root, df, batch_id))
+        records.writeStream.foreachBatch(lambda df, batch_id: _apply_batch(spark, root, df, batch_id))
         .option("checkpointLocation", paths["catalogue_checkpoint"]).outputMode("append")
         .trigger(availableNow=True).start()
     )
