@@ -89,11 +89,10 @@ def files_in_load_order(files: DataFrame) -> list[str]:
 def merge_all(spark: SparkSession, root: str, prepared: DataFrame, files: DataFrame, stop_after: int | None = None) -> int:
     """Merge the checked lines of every file not yet committed, in load order; returns files merged now.
 
-    All files' records are found and written in one pass, so a commit costs
-    little more than its record in the log.  One writes the whole table when
-    the commits since the last such table are ``MERGE_AFTER`` or more and make up
-    half of all: that is rare enough for many files, and readers still meet
-    few folders.
+    All files' records are found and written in one pass, and their commits
+    in one more.  When there are more than ``MERGE_AFTER`` since the last
+    whole table, the last file's commit writes the next one, so a run writes
+    the catalogue once at most, however many files it merges.
     """
     version, merged = store.committed_state(spark, root)
     pending = [name for name in files_in_load_order(files) if name not in merged][:stop_after]
@@ -105,15 +104,13 @@ def merge_all(spark: SparkSession, root: str, prepared: DataFrame, files: DataFr
         store.write_rows(spark, path(root, folder), rows)
         for path, rows in zip((store.version_path, store.quarantine_path), winners_and_rejects(lines, files, per_file=True), strict=True)
     )
-    for name in pending:
-        if parts >= max(MERGE_AFTER, version / 2):
-            own = F.col("export_file") == name
-            whole = apply_winners(store.read_version(spark, root, version), records.where(own))
-            store.write_version(spark, root, version + 1, whole, [name], rejects.where(own))
-            parts = 0
-        else:
-            store.commit(spark, root, version + 1, [name], folder, adds=True, has_rejects=True, shared=True)
-        version, parts = version + 1, parts + 1
+    added = pending if parts + len(pending) <= MERGE_AFTER else pending[:-1]
+    if added:
+        store.commit_each(spark, root, version, added, folder)
+    for name in pending[len(added):]:
+        own, version = F.col("export_file") == name, version + len(added)
+        whole = apply_winners(store.read_version(spark, root, version), records.where(own))
+        store.write_version(spark, root, version + 1, whole, [name], rejects.where(own))
     return len(pending)
 
 

@@ -153,12 +153,22 @@ def write_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
 
 
 def commit(
-    spark: SparkSession, root: str, version: int, files: list[str], folder: str, adds: bool, has_rejects: bool,
-    has_uploads: bool = False, shared: bool = False,
+    spark: SparkSession, root: str, version: int, files: list[str], folder: str, adds: bool, has_rejects: bool, has_uploads: bool = False,
 ) -> None:
-    """Write the commit record that makes a folder's rows visible, with ``shared`` only those of its files."""
-    record = spark.createDataFrame([(version, files, folder, adds, has_rejects, has_uploads, shared)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(_commits(root))
+    """Write the commit record that makes a folder's rows visible."""
+    _log(spark, root, [(version, files, folder, adds, has_rejects, has_uploads, False)])
+
+
+def commit_each(spark: SparkSession, root: str, version: int, files: list[str], folder: str) -> None:
+    """Commit each file's rows of a shared folder as a version of its own, the first on top of ``version``.
+
+    All records go to the log in one write, so it takes as long for many files as for one.
+    """
+    _log(spark, root, [(version + n, [name], folder, True, True, False, True) for n, name in enumerate(files, 1)])
+
+
+def _log(spark: SparkSession, root: str, records: list[tuple]) -> None:
+    spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(_commits(root))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
