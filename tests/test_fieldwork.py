@@ -75,3 +75,15 @@ def test_isolated_specimens_around_the_globe(spark):
     table = spark.createDataFrame([(s, s, *r) for s, *r in rows], "specimen_id string, guid string, species string, lat double, lon double")
     assert "south" in compared(fieldwork.isolated_specimens(table), rows)
     assert fieldwork.isolated_specimens(table.limit(0)).count() == 0
+
+
+def test_no_specimen_gathers_the_places_of_its_species(spark, monkeypatch):
+    """Two made-up places far apart: each is measured against the other without a list of all places."""
+    def refuse(*_):
+        raise AssertionError("gathers places in one row")
+
+    monkeypatch.setattr(fieldwork.F, "collect_list", refuse)
+    rows = [("a", None, "s", 0.0, 0.0), ("b", None, "s", 0.0, 90.0), ("c", None, "s", 0.1, 90.0)]
+    records = spark.createDataFrame(rows, "specimen_id string, guid string, species string, lat double, lon double")
+    found = fieldwork.isolated_specimens(records).collect()
+    assert [(r.specimen_id, round(r.nearest_km), r.n_located) for r in found] == [("a", 10008, 3)]

@@ -59,18 +59,18 @@ def isolated_specimens(catalogue: DataFrame, km: float = 1000.0) -> DataFrame:
     ).checkpoint()
     sizes = cubes.groupBy("species").agg(F.sum("n").alias("n_located"))
     others = cubes.select("species", F.col("cube").alias("other"), F.col("n").alias("n_other"), F.col("one.point").alias("there"))
-    pairs = cubes.where("n = 1").select("species", "cube", "one").join(others, "species").where("cube != other")
+    sole = cubes.where("n = 1").select("species", "cube", "one")
+    known = F.min(distance_km(F.col("one.point"), F.col("there"))).alias("known")
+    alone = sole.join(others, "species").where("cube != other").groupBy("species", "cube").agg(known).where(F.col("known") > km)
+    alone = alone.join(sole, ["species", "cube"]).checkpoint()
     gaps = [
         F.greatest(F.lit(0.0), F.get("other", F.lit(i)) * side - F.get("one.point", F.lit(i)), F.get("one.point", F.lit(i)) - (F.get("other", F.lit(i)) + 1) * side)
         for i in range(3)
     ]
     # The straight way to a cube's nearest side is never longer than that to a record in it.
     least = F.sqrt(gaps[0] ** 2 + gaps[1] ** 2 + gaps[2] ** 2)
-    reach = F.struct(least.alias("least"), F.col("other").alias("cube"), F.col("n_other").alias("n"))
-    alone = pairs.groupBy("species", "one").agg(F.min(distance_km(F.col("one.point"), F.col("there"))).alias("known"), F.collect_list(reach).alias("cubes"))
-    alone = alone.where(F.col("known") > km).checkpoint()
-    nearer = F.filter("cubes", lambda c: (c["n"] > 1) & (c["least"] <= F.col("known")))
-    search = alone.select("species", "one", F.explode(nearer).alias("c")).select("species", "one", "c.cube")
+    nearer = alone.join(others.where("n_other > 1"), "species").where((F.col("cube") != F.col("other")) & (least <= F.col("known")))
+    search = nearer.select("species", "one", F.col("other").alias("cube"))
     found = placed.select("species", "point", cube(F.col("point"), side).alias("cube")).join(search, ["species", "cube"])
     found = found.groupBy("species", F.col("one.specimen_id").alias("specimen_id")).agg(F.min(distance_km(F.col("one.point"), F.col("point"))).alias("found"))
     nearest = alone.select("species", "one.*", "known").join(found, ["species", "specimen_id"], "left").join(sizes, "species")
