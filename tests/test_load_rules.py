@@ -7,6 +7,8 @@ import pytest
 
 from tests import brute_force as bf
 from tests.conftest import table_rows
+from voucher.functions import json_cells
+from voucher.operators import load
 from voucher.plans import cleaning, searches
 
 FOLDERS = ["sf0.001", "odd"]
@@ -148,3 +150,12 @@ def test_specimen_elements(spark, tables):
             else:
                 # non-string values keep the text written in the cell
                 assert text in cell and json.loads(text) == value, (k, f, text)
+
+
+def test_list_cells_are_parsed_once(spark, monkeypatch):
+    """The checks, the kinds and the parsed lists all come from one parse of each cell."""
+    parsed, parse = [], json_cells.json_probe
+    monkeypatch.setattr(json_cells, "json_probe", lambda cell: parsed.append(str(cell)) or parse(cell))
+    schema = "export_file string, line_no long, trailing_cells string, " + ", ".join(f"{c} string" for c in load.CELL_COLUMNS)
+    load.prepare_lines(spark.createDataFrame([], schema))
+    assert len(parsed) == len(set(parsed)) == len(load.KIND_COLUMNS)

@@ -50,10 +50,11 @@ CATALOGUE_COLUMNS = (
     "began_date", "began_ts", "spec_locality", "relatedcatalogeditems", "attributedetail", "partdetail",
     "collectors", "othercatalognumbers", "remarks", "export_file", "line_no",
 )
+LIST_COLUMNS = ("attributedetail", "partdetail")
 # Cells whose JSON kind the load checks and the result shape need.
 KIND_COLUMNS = ("guid", "guid_prefix", "scientific_name", "relatedcatalogeditems") + tuple(
     c for c in RESULT_TEXT_FIELDS if c not in ("guid",)
-) + ("attributedetail", "partdetail")
+) + LIST_COLUMNS
 KIND_COLUMNS = tuple(dict.fromkeys(KIND_COLUMNS))
 
 
@@ -80,11 +81,9 @@ def prepare_lines(raw_lines: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataF
         *[F.col(c).alias("raw_" + c) for c in keep_raw],
     )
     base = with_began_ts(with_coordinates(base))
-    parsed = with_json_cells(base, KIND_COLUMNS, kind_prefix="k_")
-    parsed = with_json_cells(parsed, ["attributedetail", "partdetail"], kind_prefix="__unused_", value_prefix="v_")
-    parsed = parsed.drop("__unused_attributedetail", "__unused_partdetail")
+    parsed = with_json_cells(base, [c for c in KIND_COLUMNS if c not in LIST_COLUMNS], kind_prefix="k_")
+    parsed = with_json_cells(parsed, LIST_COLUMNS, kind_prefix="k_", value_prefix="v_")
     parsed = parsed.select("*", as_list(F.col("v_attributedetail")).alias("ad_items"), as_list(F.col("v_partdetail")).alias("pd_items"))
-    ad_v, pd_v = F.col("v_attributedetail"), F.col("v_partdetail")
     trailing = F.col("trailing_cells")
     raw_id = F.col("raw_id")
     reason = (
@@ -92,13 +91,7 @@ def prepare_lines(raw_lines: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataF
         .when(raw_id.isNull() | (raw_id == F.lit("")), F.lit(MISSING_ID))
         .when(F.col("coord_status").isNotNull() & (F.col("coord_status") != F.lit(COORD_OK)), F.lit(BAD_COORDINATES))
         .when(F.col("began_date").isNotNull() & F.col("began_ts").isNull(), F.lit(BAD_DATE))
-        .when(
-            nested_problem(
-                F.col("attributedetail"), F.col(_kind("attributedetail")), ad_v,
-                F.col("partdetail"), F.col(_kind("partdetail")), pd_v, F.col("pd_items"),
-            ),
-            F.lit(BAD_NESTED),
-        )
+        .when(nested_problem(F.col("attributedetail"), F.col("ad_items"), F.col("partdetail"), F.col("pd_items")), F.lit(BAD_NESTED))
         .when(
             scalar_problem(
                 {c: F.col(_kind(c)) for c in ("guid", "guid_prefix", "scientific_name", "relatedcatalogeditems")},

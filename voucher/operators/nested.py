@@ -51,13 +51,14 @@ def _object_or_object_list(v: Column) -> Column:
     return is_object(v) | _objects_only(array_items(v))
 
 
-def nested_problem(
-    ad: Column, ad_kind: Column, ad_v: Column, pd: Column, pd_kind: Column, pd_v: Column, pd_items: Column
-) -> Column:
+def nested_problem(ad: Column, ad_items: Column, pd: Column, pd_items: Column) -> Column:
     """True when a list cell is not an object or list of objects, or a part's
-    part_attributes is present, non-null and not an object or list of objects."""
-    ad_bad = ad.isNotNull() & ~(ad_kind.isin(KIND_OBJECT, KIND_ARRAY) & _object_or_object_list(ad_v))
-    pd_bad = pd.isNotNull() & ~(pd_kind.isin(KIND_OBJECT, KIND_ARRAY) & _object_or_object_list(pd_v))
+    part_attributes is present, non-null and not an object or list of objects.
+
+    ``ad_items`` / ``pd_items`` are the list cells as for ``scalar_problem``.
+    """
+    ad_bad = ad.isNotNull() & ~_objects_only(ad_items)
+    pd_bad = pd.isNotNull() & ~_objects_only(pd_items)
 
     def part_attrs_bad(p: Column) -> Column:
         pa = field(p, "part_attributes")
