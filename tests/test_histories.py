@@ -10,6 +10,7 @@ from datetime import datetime
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tests import brute_force as bf
 from tests.conftest import table_rows
@@ -200,3 +201,18 @@ def test_values_stay_as_written():
     cell = '[ {"a" : 12.50, "b":"x\\"", "c": [1,  2.0], "n":null, "part_attributes":[{"v":1.0}]}, {} ]'
     want = [{"a": "12.50", "b": 'x"', "c": "[1,  2.0]", "n": None, "part_attributes": [{"v": "1.0"}]}, {}]
     assert json.loads(quote_values(cell)) == want
+
+
+def test_searches_for_any_name_meet_states_without_names(spark):
+    """Records that differ in name only are one state to a search that takes any name."""
+    names = ["Sorex a", "Sorex b", "Mus c", None]
+    records = spark.createDataFrame(
+        [(str(i), n, [("sex", "male")]) for i, n in enumerate(names)],
+        "specimen_id string, scientific_name string, attributes array<struct<attribute_type string, attribute_value string>>")
+    texts = [None, "", "**", "Sorex", "S*x ?", "c", "\\*"]
+    reqs = spark.createDataFrame([(i, n, "sex", "m*e") for i, n in enumerate(texts)], "request_id long, scientific_name string, attribute_type string, attribute_value string")
+    states = requests.with_states(records).groupBy("state").agg(*[F.first(c).alias(c) for c in requests.STATE_PARTS], F.count("*").alias("n"))
+    got = {}
+    for r in requests.matching_states(states, reqs).collect():
+        got.setdefault(None if r.sig.no_name else r.sig.n, []).append(r.n)
+    assert {k: sorted(v) for k, v in got.items()} == {None: [1, 3], "": [3], "**": [3], "Sorex": [1, 1], "S*x ?": [1, 1], "c": [1]}
