@@ -216,3 +216,17 @@ def test_searches_for_any_name_meet_states_without_names(spark):
     for r in requests.matching_states(states, reqs).collect():
         got.setdefault(None if r.sig.no_name else r.sig.n, []).append(r.n)
     assert {k: sorted(v) for k, v in got.items()} == {None: [1, 3], "": [3], "**": [3], "Sorex": [1, 1], "S*x ?": [1, 1], "c": [1]}
+
+
+def test_changed_matches_of_renamed_records(spark):
+    """A new name changes what searches by name find, but not what searches for any name find."""
+    rows = [("a", 1, datetime(2024, 1, 1), "Sorex a"), ("a", 2, datetime(2024, 1, 3), "Mus c"), ("b", 1, datetime(2024, 1, 1), "Mus c"), ("b", 2, datetime(2024, 1, 3), None)]
+    lines = spark.createDataFrame(
+        [(*r, [("sex", "male")]) for r in rows],
+        "specimen_id string, load_key int, received_at timestamp, scientific_name string, attributes array<struct<attribute_type string, attribute_value string>>")
+    names = [None, "", "Sorex", "Mus"]
+    reqs = spark.createDataFrame(
+        [(i, datetime(2024, 1, 2), n, "sex", "male") for i, n in enumerate(names)],
+        "request_id long, submitted_at timestamp, scientific_name string, attribute_type string, attribute_value string")
+    got = {r.request_id: (r.n_new, r.n_gone) for r in requests.changed_matches(lines, reqs).collect()}
+    assert got == {0: (0, 0), 1: (0, 1), 2: (0, 1), 3: (1, 1)}
