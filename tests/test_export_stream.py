@@ -41,3 +41,29 @@ def test_waiting_files_share_a_batch_and_a_late_file_replaces_nothing_newer(spar
     assert [r.species for r in export_stream.streamed_catalogue(spark, root).collect()] == ["d"]
     assert [tuple(r)[:2] for r in export_stream.streamed_facet(spark, root).collect()] == [("d", 1)]
     assert store.committed_state(spark, f"{root}/catalogue")[0] == 2
+
+
+def test_a_run_checks_lines_once_and_quarantines_a_repeated_line_once(spark, monkeypatch):
+    cells = {c: None for c in load.CELL_COLUMNS}
+    schema = "export_file string, line_no long, trailing_cells string, " + ", ".join(f"{c} string" for c in cells)
+
+    def line(number, **given):
+        return tuple(({"export_file": "a", "line_no": number, "trailing_cells": None} | cells | given).values())
+
+    # The bad dates are made up for the test.
+    bad = line(1, collection_object_id="1", began_date=" soon ", attributedetail="[1]")
+    later = line(3, collection_object_id="3", began_date="later")
+    files = spark.createDataFrame([("a", datetime(2024, 1, 1))], "export_file string, exported_at timestamp")
+    arrived, root = tempfile.mkdtemp(prefix="arrived-"), tempfile.mkdtemp(prefix="stream-")
+    checks = []
+    monkeypatch.setattr(export_stream, "prepare_lines", lambda *a, **b: checks.append(1) or load.prepare_lines(*a, **b))
+    for lines in ([bad, bad, line(2, collection_object_id="2")], [bad, later]):
+        spark.createDataFrame(lines, schema).coalesce(1).write.mode("append").parquet(arrived)
+        export_stream.run_export_stream(spark, arrived, files, root)
+    assert len(checks) == 2
+    want = [(1, "bad_date", " soon ", "[1]"), (3, "bad_date", "later", None)]
+    columns = ["line_no", "reject_reason", "began_date", "attributedetail"]
+    assert sorted(map(tuple, export_stream.streamed_quarantine(spark, root).select(*columns).collect())) == want
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/catalogue/quarantine")
+    assert sorted(map(tuple, written.select(*columns).collect())) == want
+    assert [r.specimen_id for r in export_stream.streamed_catalogue(spark, root).collect()] == ["2"]

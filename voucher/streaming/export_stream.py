@@ -1,19 +1,18 @@
 """Continuous catalogue load from export files as they arrive.
 
-Two streaming queries read the same folder of export-line files:
-
-* the quarantine query checks every line (the same per-line projection as
-  the batch load), keeps the rejected ones with their raw cells, drops
-  copies of a line already seen (a small state of rejected line keys) and
-  appends them to a Parquet sink, exactly once through the sink's log;
-* the catalogue query finds each batch's last line per record id and compares
-  it with the record that the catalogue store holds; only a line later in load
-  order (exported_at, export_file, line_no) wins, so a file that arrives late
-  never overwrites newer data.  A win changes the facet: -1 for each attribute
-  type of the replaced record, +1 for each of the new one.
-
-``foreachBatch`` commits the upserts to the store, once even if the
-batch is replayed, and adds the changes to the attribute type counts, a small
+One streaming query reads a folder of export-line files and checks every line
+once (the same per-line projection as the batch load).  Of each batch
+
+* the rejected lines go to the store's quarantine with their raw cells, but for
+  copies of lines that are there already;
+* the last accepted line per record id is compared with the record that the
+  catalogue store holds; only a line later in load order (exported_at,
+  export_file, line_no) wins, so a file that arrives late never overwrites newer
+  data.  A win changes the facet: -1 for each attribute type of the replaced
+  record, +1 for each of the new one.
+
+``foreachBatch`` commits upserts and rejected lines to the store together, once
+even if the batch is replayed, and adds the changes to the attribute type counts, a small
 table committed as a new version per batch.  A commit writes the batch's
 records only; every twentieth or so writes the whole catalogue, so readers
 combine few folders however long the stream runs.  A batch takes all waiting
@@ -24,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +44,8 @@ BATCH_BYTES = 256 * 1024 * 1024
 def _paths(root: str) -> dict[str, str]:
     return {
         "catalogue": os.path.join(root, "catalogue"),
-        "quarantine": os.path.join(root, "quarantine"),
         "facet": os.path.join(root, "facet"),
         "catalogue_checkpoint": os.path.join(root, "checkpoint", "catalogue"),
-        "quarantine_checkpoint": os.path.join(root, "checkpoint", "quarantine"),
     }
 
 
@@ -62,15 +60,23 @@ def _winners(last: DataFrame, current: DataFrame | None) -> DataFrame:
     return last.join(held, "specimen_id", "left").where(F.col("held").isNull() | (order > F.col("held"))).drop("held")
 
 
+def _new_rejects(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """The batch's rejected lines that the quarantine lacks, each once."""
+    rejects = batch.where("rejected is not null").select(*LINE_KEY, "rejected.*").dropDuplicates(list(LINE_KEY))
+    known = store.read_quarantine(spark, root)
+    return rejects if known is None else rejects.join(known.select(*LINE_KEY), list(LINE_KEY), "left_anti")
+
+
 def _apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Commit the batch's upserts to the catalogue and its changes to the facet."""
+    """Commit the batch's upserts and rejected lines to the catalogue and its changes to the facet."""
     paths = _paths(root)
     version, done = store.committed_state(spark, paths["catalogue"])
     replayed = str(batch_id) in done  # then its commit is the latest
-    last = store.latest_records(batch).persist()
+    batch = batch.persist(StorageLevel.DISK_ONLY)  # the checks run once for both kinds of lines
+    last = store.latest_records(batch.where("rejected is null").drop("rejected")).persist()
     won = _winners(last, store.read_version(spark, paths["catalogue"], version - replayed)).persist()
     if not replayed:
-        merge.commit_records(spark, paths["catalogue"], version, won.drop("old_types"), [str(batch_id)])
+        merge.commit_records(spark, paths["catalogue"], version, won.drop("old_types"), [str(batch_id)], _new_rejects(spark, paths["catalogue"], batch))
     changes = [won.select(F.explode(c).alias("attribute_type"), F.lit(n).alias("delta")) for c, n in (("types", 1), ("old_types", -1))]
     deltas = changes[0].unionByName(changes[1]).where("attribute_type is not null").groupBy("attribute_type").agg(F.sum("delta").alias("delta"))
     version, _ = store.committed_state(spark, paths["facet"])
@@ -84,8 +90,8 @@ def _apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
         deltas = deltas.unionByName(counts.select("attribute_type", F.col("n_elements").alias("delta")))
     new_counts = deltas.groupBy("attribute_type").agg(F.sum("delta").alias("n_elements")).where(F.col("n_elements") > 0)
     store.write_version(spark, paths["facet"], base + 1, new_counts, [str(batch_id)])
-    won.unpersist()
-    last.unpersist()
+    for held in (won, last, batch):
+        held.unpersist()
 
 
 def run_export_stream(
@@ -94,46 +100,33 @@ def run_export_stream(
     """Stream every export-line file under ``lines_dir`` into the tables under ``root``.
 
     Runs until the folder is drained (availableNow) and can be called again:
-    the checkpoints make both queries resume after their last committed batch.
+    the checkpoint makes the query resume after its last committed batch.
     """
     tune(spark)
     paths = _paths(root)
     schema = spark.read.parquet(lines_dir).schema
     manifest = files.select("export_file", "exported_at").dropDuplicates(["export_file"])
 
-    def source() -> DataFrame:
-        return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(lines_dir)
-
-    quarantine = _rejected_with_cells(source())
-    q1 = (
-        quarantine.writeStream.format("parquet").option("path", paths["quarantine"])
-        .option("checkpointLocation", paths["quarantine_checkpoint"]).trigger(availableNow=True).start()
-    )
-
-    accepted = prepare_lines(source()).where(F.col("reject_reason").isNull()).join(manifest, "export_file", "left")
-    records = accepted.select(
-        F.col("raw_id").alias("specimen_id"), *_RECORD_FIELDS,
-        "exported_at",
-        typed_attributes(as_written("attributedetail"))["attribute_type"].alias("types"),
-    )
-    q2 = (
-        records.writeStream.foreachBatch(lambda df, batch_id: _apply_batch(spark, root, df, batch_id))
+    lines = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(lines_dir)
+    query = (
+        _checked_lines(lines).join(manifest, "export_file", "left")
+        .writeStream.foreachBatch(lambda df, batch_id: _apply_batch(spark, root, df, batch_id))
         .option("checkpointLocation", paths["catalogue_checkpoint"]).outputMode("append")
         .trigger(availableNow=True).start()
     )
-    q1.awaitTermination()
-    q2.awaitTermination()
-
+    query.awaitTermination()
 
-def _rejected_with_cells(lines: DataFrame) -> DataFrame:
-    """Rejected lines with reason and raw cells; a line's copies are kept once.
 
-    The de-duplication state holds the keys of rejected lines only.
-    """
+def _checked_lines(lines: DataFrame) -> DataFrame:
+    """Every line as a record with its attribute types; ``rejected`` has reason and raw cells of a rejected line, else null."""
     checked = prepare_lines(lines, keep_raw=RAW_QUARANTINE_CELLS)
-    return checked.where(F.col("reject_reason").isNotNull()).select(
-        *LINE_KEY, "reject_reason", *[F.col("raw_" + c).alias(c) for c in RAW_QUARANTINE_CELLS]
-    ).dropDuplicates(list(LINE_KEY))
+    accepted = F.col("reject_reason").isNull()
+    rejected = F.struct("reject_reason", *[F.col("raw_" + c).alias(c) for c in RAW_QUARANTINE_CELLS])
+    # Lists of rejected lines are not typed.
+    lists = {c: F.when(accepted, F.col(c)) for c in ("attributedetail", "v_attributedetail")}
+    return checked.withColumns(lists | {"rejected": F.when(~accepted, rejected)}).select(
+        F.col("raw_id").alias("specimen_id"), *_RECORD_FIELDS, typed_attributes(as_written("attributedetail"))["attribute_type"].alias("types"), "rejected"
+    )
 
 
 def streamed_catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +135,7 @@ def streamed_catalogue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streamed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_paths(root)["quarantine"]).select(*LINE_KEY, "reject_reason", *RAW_QUARANTINE_CELLS)
+    return store.read_quarantine(spark, _paths(root)["catalogue"]).select(*LINE_KEY, "reject_reason", *RAW_QUARANTINE_CELLS)
 
 
 def streamed_facet(spark: SparkSession, root: str) -> DataFrame:
